@@ -3,7 +3,7 @@
 ``top_k`` is Spark's ``TakeOrderedAndProject``: each task keeps its k best rows
 and only those meet in one task. ``global_rank`` numbers a whole table in
 order without gathering it: rows are range-partitioned by the order, each
-partition numbers its own rows, and partition offsets (one number per
+partition numbers its own rows in order, and partition offsets (one number per
 partition) are added back.
 """
 
@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
@@ -28,15 +27,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     )
 
 
-def _number_partition(batches):
-    position = 0
-    for pdf in batches:
-        n = len(pdf)
-        pdf = pdf.assign(_local=range(position + 1, position + n + 1))
-        position += n
-        yield pdf
-
-
 def global_rank(
     df: DataFrame,
     order: Sequence[Column],
@@ -45,14 +35,22 @@ def global_rank(
 ) -> DataFrame:
     """Number every row of ``df`` by ``order`` from 1, as a bigint column.
 
-    ``order`` must be total. The numbered rows are checkpointed so that the
-    partition sizes and the rows they offset come from one evaluation.
+    ``order`` must be total. Within a sorted range partition,
+    ``monotonically_increasing_id`` is the partition id shifted left by 33
+    bits plus the row's position, so it yields both. The numbered rows are
+    checkpointed so that partition sizes and the rows they offset come from
+    one evaluation.
     """
     cols = df.columns
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    with_pid = ranged.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(with_pid.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = with_pid.mapInPandas(_number_partition, schema).checkpoint()
+    mid = F.monotonically_increasing_id()
+    numbered = ranged.select(
+        *cols,
+        mid.alias("_mid"),
+    ).withColumn("_pid", F.shiftright("_mid", 33))
+    numbered = numbered.select(
+        *cols, "_pid", (F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + 1).alias("_local")
+    ).checkpoint()
     sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
