@@ -33,21 +33,32 @@ def csv_reader(
     return reader
 
 
+def parse_every_field(df: DataFrame) -> DataFrame:
+    """Make every query of ``df`` parse all fields, so malformed rows drop alike.
+
+    A query that needs no column (a count) or one column would otherwise
+    skip converting the rest and keep rows whose other fields are malformed.
+    Every int is at least the smallest int, so the filter keeps every parsed
+    row, yet it reads all fields.
+    """
+    return df.where(F.hash(*[F.col(f"`{c}`") for c in df.columns]) >= F.lit(-(2**31)))
+
+
 def read_csv_day_first(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header, text fields, and any declared date read as dd/MM/yyyy."""
     reader = csv_reader(spark, date_format="dd/MM/yyyy")
-    return (reader.schema(schema) if schema else reader).csv(path)
+    return parse_every_field((reader.schema(schema) if schema else reader).csv(path))
 
 
 def read_csv_month_first(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header, text fields, and any declared date read as MM/dd/yyyy."""
     reader = csv_reader(spark, date_format="MM/dd/yyyy")
-    return (reader.schema(schema) if schema else reader).csv(path)
+    return parse_every_field((reader.schema(schema) if schema else reader).csv(path))
 
 
 def read_csv_drop_malformed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV with a header whose lines must have exactly the schema's fields."""
-    return csv_reader(spark).schema(schema).csv(path)
+    return parse_every_field(csv_reader(spark).schema(schema).csv(path))
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
