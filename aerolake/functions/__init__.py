@@ -1,6 +1,6 @@
 """Column functions: text, numbers and CSV fields, all JVM-side expressions."""
 
-from aerolake.functions.csvline import csv_fields, quote_aware_split, unquote_field
+from aerolake.functions.csvline import clean_field, csv_field, csv_fields, quote_aware_split, unquote_field
 from aerolake.functions.numbers import DECIMAL_PATTERN, is_number, to_number
 from aerolake.functions.text import (
     field_at,
@@ -13,7 +13,7 @@ from aerolake.functions.text import (
 )
 
 __all__ = [
-    "DECIMAL_PATTERN", "csv_fields", "field_at", "is_number", "java_split",
+    "DECIMAL_PATTERN", "clean_field", "csv_field", "csv_fields", "field_at", "is_number", "java_split",
     "quote_aware_split", "strip_control", "to_number", "trim_fields",
     "unquote_field", "upper_text", "utf8_bytes", "utf8_text",
 ]

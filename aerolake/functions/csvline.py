@@ -6,7 +6,9 @@ closing quote belongs to the same field. A quote anywhere else is literal.
 After parsing, fields are stripped of characters U+0000 to U+0020 at both
 ends and an empty field becomes NULL.
 
-Lines without any quote, the common case, take a plain split.
+Lines without any quote, the common case, take a plain split, and each field
+is cleaned by scalar expressions that stay inside whole-stage code
+generation; only fields that start with a quote run the unquoting pattern.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aerolake.functions.text import strip_control
+from aerolake.functions.text import CONTROL_CHARS
 
 # A comma followed by an even number of quotes lies outside any quoted field.
 OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
@@ -28,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 
 def quote_aware_split(c: Column | str) -> Column:
-    """Split a line at the commas that lie outside quoted fields."""
+    """Split a line at the commas that lie outside quoted fields; fields stay raw."""
     text = _col(c)
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
         F.split(text, OUTSIDE_QUOTES_COMMA, -1)
@@ -39,15 +41,20 @@ def unquote_field(f: Column) -> Column:
     """Remove the quotes of a quoted field and undouble its inner quotes."""
     body = F.replace(F.regexp_extract(f, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_extract(f, QUOTED_FIELD, 2)
-    return F.when(f.rlike(QUOTED_FIELD), F.concat(body, rest)).otherwise(f)
+    quoted = F.startswith(f, F.lit('"')) & f.rlike(QUOTED_FIELD)
+    return F.when(quoted, F.concat(body, rest)).otherwise(f)
 
 
-def csv_fields(c: Column | str) -> Column:
-    """Parse a CSV line into trimmed fields, empty ones as NULL.
+def clean_field(raw: Column) -> Column:
+    """A raw field unquoted, stripped of U+0000..U+0020 at both ends, empty as NULL."""
+    return F.nullif(F.btrim(unquote_field(raw), F.lit(CONTROL_CHARS)), F.lit(""))
 
-    NULL stays NULL.
-    """
-    return F.transform(
-        quote_aware_split(c),
-        lambda f: F.nullif(strip_control(unquote_field(f)), F.lit("")),
-    )
+
+def csv_field(raw_fields: Column, position: int) -> Column:
+    """Field ``position`` (zero-based) of a split line, cleaned; NULL when absent."""
+    return clean_field(F.get(raw_fields, position))
+
+
+def csv_fields(c: Column | str) -> Column:
+    """Parse a CSV line into an array of cleaned fields. NULL stays NULL."""
+    return F.transform(quote_aware_split(c), clean_field)

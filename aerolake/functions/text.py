@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped by trimming: U+0000 .. U+0020 at either end.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters stripped by trimming: U+0000 .. U+0020.
+CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +50,7 @@ def java_split(c: Column | str, separator: str) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Strip characters U+0000 to U+0020 from both ends."""
-    return F.regexp_replace(_col(c), CONTROL_EDGES, "")
+    return F.btrim(_col(c), F.lit(CONTROL_CHARS))
 
 
 def trim_fields(c: Column | str) -> Column:

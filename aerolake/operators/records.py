@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.csvline import csv_fields
+from aerolake.functions.csvline import csv_field, quote_aware_split
 from aerolake.schemas import LINE_FIELDS
 
 
@@ -25,13 +25,17 @@ class LineLayout:
     fields: tuple[str, ...]
     header_names: tuple[str, ...]
 
-    def is_header(self, parsed: Column) -> Column:
+    def is_header(self, raw_fields: Column) -> Column:
         """True when the leading fields equal the header names, ignoring case."""
         cond = F.lit(True)
         for i, name in enumerate(self.header_names):
-            cond = cond & (F.lower(F.get(parsed, i)) == name.lower())
+            cond = cond & (F.lower(csv_field(raw_fields, i)) == name.lower())
         return F.coalesce(cond, F.lit(False))
 
+    def values(self, raw_fields: Column) -> list[Column]:
+        """The layout's fields of a split line, cleaned and named."""
+        return [csv_field(raw_fields, i).alias(name) for i, name in enumerate(self.fields)]
+
 
 # Header rule per table: flights and airports lines are headers when their
 # first field is the first field name; carriers lines when both fields are.
@@ -43,16 +47,16 @@ LAYOUTS = {
 
 
 def parse_lines(lines: DataFrame, layout: LineLayout, text: str = "value") -> DataFrame:
-    """Add ``fields`` (parsed, trimmed, empty as NULL) and ``reason`` (NULL when valid)."""
+    """Add ``raw_fields`` (the line split outside quotes) and ``reason`` (NULL when valid)."""
     value = F.col(text)
-    parsed = csv_fields(value)
+    raw = F.col("raw_fields")
     reason = (
         F.when(value.isNull(), "null")
         .when(F.trim(value) == "", "blank")
-        .when(layout.is_header(parsed), "header")
-        .when(F.size(parsed) != len(layout.fields), "field_count")
+        .when(layout.is_header(raw), "header")
+        .when(F.size(raw) != len(layout.fields), "field_count")
     )
-    return lines.withColumn("fields", parsed).withColumn("reason", reason)
+    return lines.withColumn("raw_fields", quote_aware_split(value)).withColumn("reason", reason)
 
 
 def run_start_text() -> str:
@@ -74,7 +78,7 @@ def records_from_lines(
     uuid_col = F.expr("uuid()") if uuid is None else uuid
     valid = parsed.where(F.col("reason").isNull())
     return valid.select(
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(layout.fields)],
+        *layout.values(F.col("raw_fields")),
         F.lit(insert_time).alias("insert_time"),
         uuid_col.alias("uuid"),
     )

@@ -61,7 +61,7 @@ def decompose(
     records = records_from_lines(parsed, layout, insert_time or run_start_text(), uuid)
     target = lake.path("decomposed", table)
     write_avro(records, target)
-    keep = [c for c in lines.columns if c != "fields"]
+    keep = list(lines.columns)
     malformed_from_lines(parsed, keep).write.mode("overwrite").parquet(lake.path("quarantine", table))
     return read_avro(spark, target)
 

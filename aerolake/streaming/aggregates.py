@@ -25,10 +25,7 @@ def flight_lines(messages: DataFrame) -> DataFrame:
     layout = LAYOUTS["flights"]
     texts = messages.select("partition", "offset", utf8_text("value").alias("value"))
     parsed = parse_lines(texts, layout).where(F.col("reason").isNull())
-    return parsed.select(
-        "partition", "offset",
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(layout.fields)],
-    )
+    return parsed.select("partition", "offset", *layout.values(F.col("raw_fields")))
 
 
 def stream_flights_to_parquet(
