@@ -160,3 +160,33 @@ __all__ = [
     "numeric_delays", "ranked_origins_with_airports", "tail_numbers_per_carrier",
     "unmatched_flight_origins",
 ]
+
+
+CANCELLATION_CODES = ["A", "B", "C", "D"]
+
+
+def cancellations_by_carrier(flights: DataFrame) -> DataFrame:
+    """Per carrier: flights, cancelled flights, the cancellation rate and cancellations by code."""
+    cancelled = F.col("Cancelled") == "1"
+    return flights.groupBy("UniqueCarrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(cancelled, 1)).alias("cancelled"),
+        (F.count(F.when(cancelled, 1)) / F.count(F.lit(1))).alias("cancel_rate"),
+        *[F.count(F.when(cancelled & (F.col("CancellationCode") == c), 1)).alias(f"code_{c}") for c in CANCELLATION_CODES],
+    )
+
+
+def scheduled_hour(c: Column | str) -> Column:
+    """The hour of a clock time written hmm or hhmm (0..2359); NULL for anything else."""
+    text = F.col(c) if isinstance(c, str) else c
+    valid = text.rlike("^[0-9]{1,4}$") & (text.try_cast("int") < 2400) & (F.pmod(text.try_cast("int"), F.lit(100)) < 60)
+    return F.when(valid, F.floor(text.try_cast("int") / 100).cast("int"))
+
+
+def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
+    """Per scheduled departure hour: flights and mean departure and arrival delays."""
+    return flights.groupBy(scheduled_hour("CRSDepTime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(to_number("DepDelay")).alias("avg_dep_delay"),
+        F.avg(to_number("ArrDelay")).alias("avg_arr_delay"),
+    )

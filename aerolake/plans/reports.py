@@ -150,3 +150,31 @@ def text_to_number(spark: SparkSession, folder: str) -> DataFrame:
 def tail_numbers_per_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the distinct aircraft tail numbers flown by each carrier."""
     return delays.tail_numbers_per_carrier(load_flights(spark, folder))
+
+
+CANCELLATIONS_BY_CARRIER_SQL = (
+    "SELECT UniqueCarrier, count(*) AS flights, count(*) FILTER (WHERE Cancelled = '1') AS cancelled, "
+    "count(*) FILTER (WHERE Cancelled = '1') / count(*) AS cancel_rate, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE Cancelled = '1' AND CancellationCode = '{c}') AS code_{c}" for c in delays.CANCELLATION_CODES
+    )
+    + " FROM flights GROUP BY UniqueCarrier"
+)
+
+
+def cancellations_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each carrier cancels flights, and for which reason code."""
+    return delays.cancellations_by_carrier(load_flights(spark, folder))
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = (
+    "SELECT CASE WHEN regexp_full_match(CRSDepTime, '[0-9]{1,4}') AND CAST(CRSDepTime AS INTEGER) < 2400 "
+    "AND CAST(CRSDepTime AS INTEGER) % 100 < 60 THEN CAST(CRSDepTime AS INTEGER) // 100 END AS hour, "
+    f"count(*) AS flights, avg({number('DepDelay')}) AS avg_dep_delay, avg({number('ArrDelay')}) AS avg_arr_delay "
+    "FROM flights GROUP BY 1"
+)
+
+
+def delay_by_departure_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights and mean delays by the hour of the scheduled departure."""
+    return delays.delay_by_departure_hour(load_flights(spark, folder))

@@ -84,6 +84,8 @@ SQL_CASES = [
     (reports.flights_per_origin_state, reports.FLIGHTS_PER_ORIGIN_STATE_SQL),
     (reports.unmatched_flight_origins, reports.UNMATCHED_FLIGHT_ORIGINS_SQL),
     (reports.text_to_number, reports.TEXT_TO_NUMBER_SQL),
+    (reports.cancellations_by_carrier, reports.CANCELLATIONS_BY_CARRIER_SQL),
+    (reports.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL),
     (tables.filter_missing_carrier_delay, tables.FILTER_MISSING_CARRIER_DELAY_SQL),
     (tables.project_columns, tables.PROJECT_COLUMNS_SQL),
     (tables.sql_over_view, tables.SQL_OVER_VIEW_SQL),
@@ -152,3 +154,11 @@ def test_upsert_is_idempotent(spark):
     want = [("a", "2", "z", "new"), ("b", "1", "y", "keep"), ("c", "1", "w", "added")]
     assert sorted(tuple(r) for r in once.collect()) == want
     assert sorted(tuple(r) for r in twice.collect()) == want
+
+
+def test_scheduled_hour_on_odd_times(spark):
+    from aerolake.operators.delays import scheduled_hour
+
+    times = ["5", "0", "1430", "2359", "2400", "1260", "NA", "", None, " 930", "12345"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in times], "t string").select(scheduled_hour("t")).collect()]
+    assert got == [0, 0, 14, 23, None, None, None, None, None, None, None]
