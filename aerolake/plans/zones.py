@@ -24,7 +24,7 @@ from aerolake.schemas import AIRPORTS, TABLE_SCHEMAS, bind_schema
 from aerolake.sinks.files import create_parquet, overwrite_parquet, read_raw_lines, write_avro
 from aerolake.sources.files import read_avro, read_parquet
 from aerolake.sources.topics import TopicSource
-from aerolake.session import read_table, table_path, work_folder
+from aerolake.session import read_table, spread, table_path, work_folder
 from aerolake.streaming.landing import land_topic
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
@@ -57,7 +57,7 @@ def decompose(
     random UUID.
     """
     layout = LAYOUTS[table]
-    parsed = parse_lines(lines, layout)
+    parsed = parse_lines(spread(lines), layout)
     records = records_from_lines(parsed, layout, insert_time or run_start_text(), uuid)
     target = lake.path("decomposed", table)
     write_avro(records, target)
@@ -136,6 +136,7 @@ def decompose_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_lines(lines: DataFrame, tables: list[str]) -> DataFrame:
     """Lines of each table's topic that cannot become records, with the reason."""
     parts = []
+    lines = spread(lines)
     for table in tables:
         parsed = parse_lines(lines.where(F.col("topic") == table), LAYOUTS[table])
         parts.append(malformed_from_lines(parsed, ["topic", "partition", "offset", "value"]))
