@@ -51,3 +51,8 @@ def rekey_uppercase(records: DataFrame) -> DataFrame:
 def upper_messages(records: DataFrame) -> DataFrame:
     """Each message's position and its text upper-cased."""
     return records.select("topic", "partition", "offset", upper_text(utf8_text("value")).alias("upper"))
+
+
+def keyed_text(records: DataFrame) -> DataFrame:
+    """Each message's key as bytes and its value as text."""
+    return records.select("key", utf8_text("value").alias("value"))

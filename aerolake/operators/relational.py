@@ -73,3 +73,23 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """A preview of at most n rows, in no defined order."""
     return df.limit(n)
+
+
+def drop_header_rows(df: DataFrame, column: str, token: str | None = None) -> DataFrame:
+    """Drop every row whose ``column`` equals the header token (the column name by default).
+
+    A distributed read has no stable first row, so the token comes from the
+    schema rather than from the data. NULL values are kept.
+    """
+    return df.where(~F.col(column).eqNullSafe(token if token is not None else column))
+
+
+def split_record(df: DataFrame, text: str, fields: Sequence[str], separator: str = ",") -> DataFrame:
+    """Lines split at a literal separator (quotes not special) into named, trimmed fields.
+
+    Fields a line lacks are NULL; extra ones are ignored.
+    """
+    from aerolake.functions.text import field_at, java_split, trim_fields
+
+    parts = trim_fields(java_split(F.col(text), separator))
+    return df.select(*[field_at(parts, i).alias(name) for i, name in enumerate(fields)])

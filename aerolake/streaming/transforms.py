@@ -72,3 +72,18 @@ def stream_message_fields(
     rows: DataFrame = message_fields(messages).select("topic", "partition", "offset", "key", "value")
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start(path)
+
+
+def transform_topic(
+    spark: SparkSession,
+    source: TopicSource,
+    sink: TopicSink,
+    checkpoint_root: str,
+    topic: str = "TextLinesTopic",
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Fan one topic out to its upper-cased and re-keyed topics, as two queries with own checkpoints."""
+    root = checkpoint_root.rstrip("/")
+    upper = publish_uppercased(spark, source, sink, f"{root}/uppercased", topic, trigger=trigger)
+    rekeyed = publish_rekeyed(spark, source, sink, f"{root}/rekeyed", topic, trigger=trigger)
+    return upper, rekeyed
