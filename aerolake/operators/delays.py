@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import to_number
+from aerolake.operators.approx import distinct_estimate
 from aerolake.operators.latest import latest_airport_records, latest_carrier_records
 from aerolake.operators.ranking import top_k
 from aerolake.schemas import DELAY_CAUSES, FLIGHT_FIELDS
@@ -143,14 +144,8 @@ def numeric_delays(flights: DataFrame) -> DataFrame:
 
 
 def tail_numbers_per_carrier(flights: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per carrier: an estimate of the number of distinct non-NULL tail numbers.
-
-    HyperLogLog++ sketches merge across tasks, so the estimate needs no
-    shuffle of the tail numbers themselves.
-    """
-    return flights.groupBy("UniqueCarrier").agg(
-        F.approx_count_distinct("TailNum", relative_error).cast("double").alias("tails_estimate")
-    )
+    """Per carrier: an estimate of the number of distinct non-NULL tail numbers."""
+    return distinct_estimate(flights, ["UniqueCarrier"], "TailNum", "tails_estimate", relative_error)
 
 
 __all__ = [
