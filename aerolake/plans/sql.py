@@ -1,4 +1,4 @@
-"""Pieces of reference SQL shared by the jobs' SQL statements.
+"""Pieces of the SQL statements that restate what each job returns.
 
 The statements restate what each job returns in plain SQL over views named
 after the tables; they serve as the jobs' own checks.

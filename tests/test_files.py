@@ -12,6 +12,7 @@ from aerolake.sinks.files import UnsafeOverwrite, holds_any, overwrite_parquet,
 from aerolake.sources import files
 from tests.conftest import bag
 
+# Made-up CSV: a good row, a short row, a long row and a day-first date.
 CSV_TEXT = "a,b,d\n1,x,03/04/2008\n2,y\n3,z,01/01/2008,extra\n4,w,25/12/2008\n"
 
 

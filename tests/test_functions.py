@@ -29,7 +29,7 @@ def test_java_split_rules(spark, line, tokens):
     assert got == tokens
 
 
-def java_split_reference(text, sep):
+def java_split_expected(text, sep):
     """Java's String.split with a literal one-character separator."""
     if text == "":
         return [""]
@@ -41,9 +41,9 @@ def java_split_reference(text, sep):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet="ab ,\t", max_size=8), min_size=1, max_size=8))
-def test_java_split_matches_reference(spark, texts):
+def test_java_split_matches_java_rules(spark, texts):
     got = [r[0] for r in one_column(spark, texts).select(java_split("v", ",")).collect()]
-    assert got == [java_split_reference(t, ",") for t in texts]
+    assert got == [java_split_expected(t, ",") for t in texts]
 
 
 def test_trim_and_field_at(spark):
@@ -69,7 +69,7 @@ def test_upper_is_full_unicode_mapping(spark):
     assert got == [t.upper() if t is not None else None for t in texts]
 
 
-def csv_reference(text):
+def csv_expected(text):
     """Python's csv reading of one line, then trimming; empty fields as None."""
     fields = next(csv.reader([text])) if text != "" else [""]
     out = [f.strip("".join(chr(c) for c in range(0x21))) for f in fields]
@@ -92,7 +92,7 @@ def csv_reference(text):
 )
 def test_csv_fields_follow_csv_rules(spark, line):
     got = one_column(spark, [line]).select(csv_fields("v")).first()[0]
-    assert got == csv_reference(line)
+    assert got == csv_expected(line)
 
 
 @settings(max_examples=60, deadline=None)
@@ -106,4 +106,4 @@ def test_csv_fields_round_trip_written_csv(spark, records):
         csv.writer(buf, lineterminator="").writerow(rec)
         lines.append(buf.getvalue())
     got = [r[0] for r in one_column(spark, lines).select(csv_fields("v")).collect()]
-    assert got == [csv_reference(line) for line in lines]
+    assert got == [csv_expected(line) for line in lines]

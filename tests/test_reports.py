@@ -1,4 +1,4 @@
-"""Delay reports and table operations: hand-sized cases and reference SQL over sf0.01."""
+"""Delay reports and table operations: hand-sized cases and SQL restatements over sf0.01."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ def airport_rows(spark, codes):
 
 @pytest.fixture()
 def small(spark):
+    # Made-up flights: NA and NULL causes, a negative delay and a NULL origin.
     flights = flight_rows(spark, [
         ("AAA", "10", "5", "0", "3", "0", "2"),
         ("AAA", "-4", "NA", "NA", "NA", "NA", "NA"),
@@ -100,7 +101,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_job_matches_its_sql_statement(spark, sf001, duck, job, sql):
     df = job(spark, sf001)
     want = duck.execute(sql)
     assert df.columns == [d[0] for d in want.description]
