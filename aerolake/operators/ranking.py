@@ -32,14 +32,16 @@ def global_rank(
     order: Sequence[Column],
     partitions: int,
     rank: str = "rank",
+    stage: str | None = None,
 ) -> DataFrame:
     """Number every row of ``df`` by ``order`` from 1, as a bigint column.
 
     ``order`` must be total. Within a sorted range partition,
     ``monotonically_increasing_id`` is the partition id shifted left by 33
     bits plus the row's position, so it yields both. The numbered rows are
-    checkpointed so that partition sizes and the rows they offset come from
-    one evaluation.
+    materialized, so that partition sizes and the rows they offset come from
+    one evaluation: written to ``stage`` (replaced on every call) when given,
+    else checkpointed to the session's checkpoint folder.
     """
     cols = df.columns
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
@@ -50,7 +52,12 @@ def global_rank(
     ).withColumn("_pid", F.shiftright("_mid", 33))
     numbered = numbered.select(
         *cols, "_pid", (F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + 1).alias("_local")
-    ).checkpoint()
+    )
+    if stage:
+        numbered.write.mode("overwrite").parquet(stage)
+        numbered = df.sparkSession.read.parquet(stage)
+    else:
+        numbered = numbered.checkpoint()
     sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
