@@ -185,3 +185,35 @@ def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
         F.avg(to_number("DepDelay")).alias("avg_dep_delay"),
         F.avg(to_number("ArrDelay")).alias("avg_arr_delay"),
     )
+
+
+def flight_date(flights: DataFrame) -> Column:
+    """The flight's date when Year, Month and DayofMonth are whole numbers forming a real date."""
+    whole = F.col("Year").rlike("^[0-9]{1,4}$") & F.col("Month").rlike("^[0-9]{1,2}$") & F.col("DayofMonth").rlike("^[0-9]{1,2}$")
+    text = F.concat_ws("-", F.lpad("Year", 4, "0"), F.lpad("Month", 2, "0"), F.lpad("DayofMonth", 2, "0"))
+    return F.when(whole, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def late_arriving_records(flights: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per flight month: records, records decomposed more than ``late_days`` after the flight, and the longest lag.
+
+    Rows whose flight date or insert_time does not parse are left out.
+    """
+    date = flight_date(flights)
+    inserted = F.try_to_date(F.substring("insert_time", 1, 10), "yyyy-MM-dd")
+    lag = F.datediff(inserted, date)
+    dated = flights.select(F.date_format(date, "yyyy-MM").alias("flight_month"), lag.alias("lag")).where(F.col("lag").isNotNull())
+    return dated.groupBy("flight_month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("lag") > late_days, 1)).alias("late_records"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
+def busiest_routes(flights: DataFrame, k: int = 20) -> DataFrame:
+    """The k origin-destination pairs with the most flights, with their mean arrival delay."""
+    routes = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(to_number("ArrDelay")).alias("avg_arr_delay"),
+    )
+    return top_k(routes, [F.desc("flights"), F.asc("Origin"), F.asc("Dest")], k)

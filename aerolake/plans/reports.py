@@ -178,3 +178,20 @@ DELAY_BY_DEPARTURE_HOUR_SQL = (
 def delay_by_departure_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Flights and mean delays by the hour of the scheduled departure."""
     return delays.delay_by_departure_hour(load_flights(spark, folder))
+
+
+def late_arriving_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flight month, how many records reached the lake more than 30 days after the flight."""
+    return delays.late_arriving_records(load_flights(spark, folder), 30)
+
+
+BUSIEST_ROUTES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY flights DESC, Origin, Dest) AS INTEGER) AS rank, Origin, Dest, "
+    f"flights, avg_arr_delay FROM (SELECT Origin, Dest, count(*) AS flights, avg({number('ArrDelay')}) AS avg_arr_delay "
+    "FROM flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest) ORDER BY rank LIMIT 20"
+)
+
+
+def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 busiest routes with their mean arrival delay."""
+    return delays.busiest_routes(load_flights(spark, folder), 20)

@@ -87,6 +87,7 @@ SQL_CASES = [
     (reports.text_to_number, reports.TEXT_TO_NUMBER_SQL),
     (reports.cancellations_by_carrier, reports.CANCELLATIONS_BY_CARRIER_SQL),
     (reports.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL),
+    (reports.busiest_routes, reports.BUSIEST_ROUTES_SQL),
     (tables.filter_missing_carrier_delay, tables.FILTER_MISSING_CARRIER_DELAY_SQL),
     (tables.project_columns, tables.PROJECT_COLUMNS_SQL),
     (tables.sql_over_view, tables.SQL_OVER_VIEW_SQL),
@@ -173,3 +174,28 @@ def test_distinct_estimate_large_and_small_groups(spark):
     got = {r[0]: r[1] for r in distinct_estimate(big.unionByName(small), ["g"], "v", "n", exact_below=1000).collect()}
     assert got["small"] == 2.0 and got[None] == 1.0 and got["empty"] == 0.0
     assert abs(got["big"] - 40_000) <= 0.05 * 40_000
+
+
+def test_late_arriving_records_match_python(spark, sf001):
+    import datetime as dt
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    acc = defaultdict(lambda: [0, 0, None])
+    for r in pq.read_table(f"{sf001}/flights.parquet").to_pylist():
+        y, m, d = r["Year"], r["Month"], r["DayofMonth"]
+        if not all(v is not None and v.isdigit() and len(v) <= (4 if i == 0 else 2) for i, v in enumerate([y, m, d])):
+            continue
+        try:
+            fd = dt.date(int(y), int(m), int(d))
+            ins = dt.date.fromisoformat(r["insert_time"][:10])
+        except ValueError:
+            continue
+        lag = (ins - fd).days
+        a = acc[fd.strftime("%Y-%m")]
+        a[0] += 1
+        a[1] += lag > 30
+        a[2] = lag if a[2] is None else max(a[2], lag)
+    want = [(k, v[0], v[1], v[2]) for k, v in acc.items()]
+    assert bag(reports.late_arriving_records(spark, sf001).collect()) == bag(want)
