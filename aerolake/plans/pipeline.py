@@ -33,9 +33,9 @@ def decompose(spark: SparkSession, lake: Lake, table: str, insert_time: str | No
     return zones.decompose_raw(spark, lake, table, insert_time, uuid)
 
 
-def promote(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+def promote(spark: SparkSession, lake: Lake, table: str, dedupe: str | None = None) -> DataFrame:
     """Promote the decomposed records of ``table``; returns the modelled table."""
-    return zones.promote_zone(spark, lake, table)
+    return zones.promote_zone(spark, lake, table, dedupe)
 
 
 def explore(spark: SparkSession, lake: Lake) -> zones.DelayExploration:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.text import utf8_text
 from aerolake.operators.delays import delay_cause_totals, flights_with_origin_airports, most_delayed_origins
-from aerolake.operators.latest import upsert_latest
+from aerolake.operators.latest import dedupe_flight_records, latest_per_key, upsert_latest
 from aerolake.operators.records import LAYOUTS, malformed_from_lines, parse_lines, records_from_lines, run_start_text
 from aerolake.plans.messages import topic_messages
 from aerolake.plans.reports import load_airports, load_flights
@@ -84,9 +84,25 @@ def promote(spark: SparkSession, records: DataFrame, table: str, target: str) ->
     return spark.read.parquet(target)
 
 
-def promote_zone(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """Promote the decomposed Avro records of ``table`` to the modelled zone."""
-    return promote(spark, read_avro(spark, lake.path("decomposed", table)), table, lake.path("modelled", table))
+# Keys whose latest record a de-duplicating promotion keeps.
+LATEST_KEYS = {"airports": ["iata"], "carriers": ["code"]}
+
+
+def promote_zone(spark: SparkSession, lake: Lake, table: str, dedupe: str | None = None) -> DataFrame:
+    """Promote the decomposed Avro records of ``table`` to the modelled zone.
+
+    ``dedupe`` is None (copy every row), "rows" (drop exact copies) or
+    "latest" (keep the latest record of each code, or of each flight).
+    """
+    records = read_avro(spark, lake.path("decomposed", table))
+    if dedupe == "rows":
+        records = records.distinct()
+    elif dedupe == "latest":
+        bound = bind_schema(records, TABLE_SCHEMAS[table])
+        records = dedupe_flight_records(bound) if table == "flights" else latest_per_key(bound, LATEST_KEYS[table])
+    elif dedupe is not None:
+        raise ValueError(f"unknown dedupe mode {dedupe!r}")
+    return promote(spark, records, table, lake.path("modelled", table))
 
 
 @dataclass

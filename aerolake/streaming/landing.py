@@ -31,21 +31,23 @@ def land_topic(
     files_per_batch: int | None = None,
     trigger: dict | None = None,
     max_per_trigger: int | None = None,
+    exact: bool = True,
 ) -> StreamingQuery:
     """Append every message of ``topic`` to raw CSV files, one quoted field per message.
 
     Reads from the earliest offset and tolerates lost offsets. Values land
     exactly as sent (quotes, commas, spaces, empty text); NULL values land
-    nothing. ``files_per_batch`` funnels each batch into that many files,
-    which bounds file counts but not throughput; by default every task
-    writes its own file.
+    nothing. With ``exact=False`` Spark's CSV defaults apply instead, which
+    trim surrounding spaces and quote only where needed. ``files_per_batch``
+    funnels each batch into that many files, which bounds file counts but
+    not throughput; by default every task writes its own file.
     """
     lines = raw_lines(read_topic_stream(spark, source, topic, "earliest", False, max_per_trigger=max_per_trigger))
     if files_per_batch:
         lines = lines.repartition(files_per_batch)
     writer = (
         lines.writeStream.format("csv").outputMode("append")
-        .options(**RAW_WRITE_OPTIONS)
+        .options(**(RAW_WRITE_OPTIONS if exact else {}))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger).start(raw_path)

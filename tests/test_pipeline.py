@@ -61,3 +61,17 @@ def test_vocabulary_estimates_within_five_percent(spark, sf001):
     got = {r[0]: r[1] for r in word_vocabulary_per_hour(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[h] - n) <= 0.05 * n for h, n in exact.items())
+
+
+def test_promotion_can_dedupe(spark, sf001, scratch):
+    from aerolake.operators.latest import latest_airport_records
+    from aerolake.plans.reports import load_airports
+    from aerolake.sinks.files import write_avro
+
+    lake = pipeline.Lake(scratch)
+    airports = load_airports(spark, sf001)
+    write_avro(airports, lake.path("decomposed", "airports"))
+    rows = bag(pipeline.promote(spark, lake, "airports", "rows").collect())
+    assert rows == bag(airports.distinct().collect())
+    latest = bag(pipeline.promote(spark, lake, "airports", "latest").collect())
+    assert latest == bag(latest_airport_records(airports).collect())
