@@ -15,7 +15,7 @@ from aerolake.functions.numbers import to_number
 from aerolake.operators.approx import distinct_estimate
 from aerolake.operators.latest import latest_airport_records, latest_carrier_records
 from aerolake.operators.ranking import top_k
-from aerolake.schemas import DELAY_CAUSES, FLIGHT_FIELDS
+from aerolake.schemas import DELAY_CAUSES
 
 AIRPORT_JOIN_FIELDS = ["iata", "airport", "city", "state", "country", "lat", "longt"]
 
@@ -148,14 +148,6 @@ def tail_numbers_per_carrier(flights: DataFrame, relative_error: float = 0.01) -
     return distinct_estimate(flights, ["UniqueCarrier"], "TailNum", "tails_estimate", relative_error)
 
 
-__all__ = [
-    "FLIGHT_FIELDS", "airport_columns", "delay_by_carrier", "delay_by_origin",
-    "delay_cause_totals", "delay_causes_by_origin", "flights_per_origin_state",
-    "flights_with_origin_airports", "join_flights_airports", "most_delayed_origins",
-    "numeric_delays", "ranked_origins_with_airports", "tail_numbers_per_carrier",
-    "unmatched_flight_origins",
-]
-
 
 CANCELLATION_CODES = ["A", "B", "C", "D"]
 

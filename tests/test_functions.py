@@ -5,7 +5,6 @@ import csv
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from aerolake.functions import csv_fields, field_at, java_split, strip_control, to_number, trim_fields, upper_text, utf8_text
 

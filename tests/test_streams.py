@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators.delays import delay_by_origin, delay_cause_totals
