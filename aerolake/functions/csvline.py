@@ -7,8 +7,9 @@ After parsing, fields are stripped of characters U+0000 to U+0020 at both
 ends and an empty field becomes NULL.
 
 Lines without any quote, the common case, take a plain split, and each field
-is cleaned by scalar expressions that stay inside whole-stage code
-generation; only fields that start with a quote run the unquoting pattern.
+is cleaned by two small scalar expressions inside whole-stage code
+generation. Only lines that contain a quote run the quote-aware split and
+the unquoting of their fields.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def _col(c: Column | str) -> Column:
 
 
 def quote_aware_split(c: Column | str) -> Column:
-    """Split a line at the commas that lie outside quoted fields; fields stay raw."""
+    """Split a line at the commas that lie outside quoted fields, and unquote the fields."""
     text = _col(c)
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
-        F.split(text, OUTSIDE_QUOTES_COMMA, -1)
+        F.transform(F.split(text, OUTSIDE_QUOTES_COMMA, -1), unquote_field)
     )
 
 
@@ -45,9 +46,9 @@ def unquote_field(f: Column) -> Column:
     return F.when(quoted, F.concat(body, rest)).otherwise(f)
 
 
-def clean_field(raw: Column) -> Column:
-    """A raw field unquoted, stripped of U+0000..U+0020 at both ends, empty as NULL."""
-    return F.nullif(F.btrim(unquote_field(raw), F.lit(CONTROL_CHARS)), F.lit(""))
+def clean_field(field: Column) -> Column:
+    """An unquoted field stripped of U+0000..U+0020 at both ends, empty as NULL."""
+    return F.nullif(F.btrim(field, F.lit(CONTROL_CHARS)), F.lit(""))
 
 
 def csv_field(raw_fields: Column, position: int) -> Column:

@@ -47,7 +47,7 @@ LAYOUTS = {
 
 
 def parse_lines(lines: DataFrame, layout: LineLayout, text: str = "value") -> DataFrame:
-    """Add ``raw_fields`` (the line split outside quotes) and ``reason`` (NULL when valid)."""
+    """Add ``raw_fields`` (the line split outside quotes, unquoted) and ``reason`` (NULL when valid)."""
     value = F.col(text)
     raw = F.col("raw_fields")
     reason = (
