@@ -190,3 +190,33 @@ def test_message_streams_keep_each_message_once(spark, sf001):
     resumed = streams.land_carrier_topic(spark, sf001)
     carriers = [r for r in rows if r["topic"] == "carriers" and r["value"] is not None]
     assert bag((r["value"],) for r in resumed.collect()) == bag((r["value"].decode(),) for r in carriers)
+
+
+def forget_last_commit(checkpoint):
+    """Remove the last commit entry this test's query wrote, so a restart replays that batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_leave_one_copy(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    add_messages(spark, topic, "test", ["a b a"], second=0)
+    add_messages(spark, topic, "test", ["a c"], start_offset=1, second=0)
+    source = TopicSource(folder=topic)
+    out, ck = os.path.join(scratch, "iv"), os.path.join(scratch, "ck")
+    run_out, run_ck = os.path.join(scratch, "run"), os.path.join(scratch, "run_ck")
+    for _ in range(2):
+        run_to_end(wordcount.count_words_per_interval(spark, source, out, ck, write_lines=True, trigger=AVAILABLE_NOW, max_per_trigger=1))
+        run_to_end(wordcount.running_word_count(spark, source, run_out, run_ck, trigger=AVAILABLE_NOW, max_per_trigger=1))
+        forget_last_commit(ck)
+        forget_last_commit(run_ck)
+    run_to_end(wordcount.count_words_per_interval(spark, source, out, ck, write_lines=True, trigger=AVAILABLE_NOW, max_per_trigger=1))
+    run_to_end(wordcount.running_word_count(spark, source, run_out, run_ck, trigger=AVAILABLE_NOW, max_per_trigger=1))
+    t0 = EPOCH.replace(tzinfo=None)
+    assert bag(wordcount.read_interval_lines(spark, out).collect()) == bag([(t0, "(a,3)"), (t0, "(b,1)"), (t0, "(c,1)")])
+    assert bag(wordcount.read_interval_counts(spark, out).collect()) == bag([(t0, "a", 3), (t0, "b", 1), (t0, "c", 1)])
+    assert bag(wordcount.read_running_counts(spark, run_out).collect()) == bag([("a", 3), ("b", 1), ("c", 1)])
