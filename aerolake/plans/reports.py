@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import delays
 from aerolake.plans.sql import (
-    AIRPORT_COLUMNS_SQL, FLIGHT_COLUMNS_SQL, LATEST_AIRPORTS_SQL, LATEST_CARRIERS_SQL, number,
+    AIRPORT_COLUMNS_SQL, FLIGHT_COLUMNS_SQL, FLIGHT_DATE_SQL, LATEST_AIRPORTS_SQL, LATEST_CARRIERS_SQL, number,
 )
 from aerolake.schemas import AIRPORTS, CARRIERS, FLIGHTS, bind_schema
 from aerolake.session import read_table
@@ -180,6 +180,15 @@ def delay_by_departure_hour(spark: SparkSession, folder: str) -> DataFrame:
     return delays.delay_by_departure_hour(load_flights(spark, folder))
 
 
+LATE_ARRIVING_RECORDS_SQL = (
+    "SELECT strftime(fd, '%Y-%m') AS flight_month, count(*) AS records, "
+    "count(*) FILTER (WHERE date_diff('day', fd, ins) > 30) AS late_records, "
+    "CAST(max(date_diff('day', fd, ins)) AS INTEGER) AS max_lag_days FROM ("
+    f"SELECT {FLIGHT_DATE_SQL} AS fd, try_cast(substr(insert_time, 1, 10) AS DATE) AS ins FROM flights"
+    ") WHERE fd IS NOT NULL AND ins IS NOT NULL GROUP BY 1"
+)
+
+
 def late_arriving_records(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight month, how many records reached the lake more than 30 days after the flight."""
     return delays.late_arriving_records(load_flights(spark, folder), 30)

@@ -40,3 +40,10 @@ AIRPORT_COLUMNS_SQL = (
     "a.iata, a.airport, a.city, a.state, a.country, a.lat, a.longt, "
     "a.insert_time AS airport_insert_time, a.uuid AS airport_uuid"
 )
+
+# The flight's date when its date fields are whole numbers forming a real date.
+FLIGHT_DATE_SQL = (
+    "CASE WHEN regexp_full_match(Year, '[0-9]{1,4}') AND regexp_full_match(Month, '[0-9]{1,2}') "
+    "AND regexp_full_match(DayofMonth, '[0-9]{1,2}') "
+    "THEN try(make_date(CAST(Year AS INTEGER), CAST(Month AS INTEGER), CAST(DayofMonth AS INTEGER))) END"
+)

@@ -19,7 +19,7 @@ from aerolake.operators.delays import delay_cause_totals, flights_with_origin_ai
 from aerolake.operators.latest import dedupe_flight_records, latest_per_key, upsert_latest
 from aerolake.operators.records import LAYOUTS, malformed_from_lines, parse_lines, records_from_lines, run_start_text
 from aerolake.plans.messages import topic_messages
-from aerolake.plans.reports import load_airports, load_flights
+from aerolake.plans.reports import MOST_DELAYED_ORIGINS_SQL, load_airports, load_flights
 from aerolake.schemas import AIRPORTS, TABLE_SCHEMAS, bind_schema
 from aerolake.sinks.files import create_parquet, overwrite_parquet, read_raw_lines, write_avro
 from aerolake.sources.files import read_avro, read_parquet
@@ -173,6 +173,13 @@ def malformed_topic_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+# Promotion, create-only writes and catalog replacement all keep the input rows as they are.
+PROMOTE_AIRPORTS_SQL = "SELECT * FROM airports"
+PROMOTE_FLIGHTS_SQL = "SELECT * FROM flights"
+WRITE_PARQUET_CREATE_SQL = "SELECT * FROM flights"
+INSERT_OVERWRITE_TABLE_SQL = "SELECT * FROM airports"
+
+
 def promote_airports(spark: SparkSession, folder: str) -> DataFrame:
     """The airports table promoted to a modelled zone and read back."""
     target = Lake(work_folder(spark, "promote_airports")).path("modelled", "airports")
@@ -185,6 +192,9 @@ def promote_flights(spark: SparkSession, folder: str) -> DataFrame:
     return promote(spark, read_table(spark, folder, "flights"), "flights", target)
 
 
+EXPLORE_DELAYS_SQL = MOST_DELAYED_ORIGINS_SQL
+
+
 def explore_delays(spark: SparkSession, folder: str) -> DataFrame:
     """The most delayed origins of the exploration over modelled flights and airports."""
     result = explore(spark, table_path(folder, "flights"), table_path(folder, "airports"))

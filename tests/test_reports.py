@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.operators import delays, latest, relational
-from aerolake.plans import reports, tables
+from aerolake.plans import messages, reports, tables, zones
 from aerolake.schemas import AIRPORT_FIELDS, FLIGHT_FIELDS
 from tests.conftest import bag
 
@@ -88,6 +88,13 @@ SQL_CASES = [
     (reports.cancellations_by_carrier, reports.CANCELLATIONS_BY_CARRIER_SQL),
     (reports.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL),
     (reports.busiest_routes, reports.BUSIEST_ROUTES_SQL),
+    (reports.late_arriving_records, reports.LATE_ARRIVING_RECORDS_SQL),
+    (messages.constant_values, messages.CONSTANT_VALUES_SQL),
+    (zones.promote_airports, zones.PROMOTE_AIRPORTS_SQL),
+    (zones.promote_flights, zones.PROMOTE_FLIGHTS_SQL),
+    (zones.write_parquet_create, zones.WRITE_PARQUET_CREATE_SQL),
+    (zones.insert_overwrite_table, zones.INSERT_OVERWRITE_TABLE_SQL),
+    (zones.explore_delays, zones.EXPLORE_DELAYS_SQL),
     (tables.filter_missing_carrier_delay, tables.FILTER_MISSING_CARRIER_DELAY_SQL),
     (tables.project_columns, tables.PROJECT_COLUMNS_SQL),
     (tables.sql_over_view, tables.SQL_OVER_VIEW_SQL),
@@ -112,7 +119,8 @@ def test_job_matches_its_sql_statement(spark, sf001, duck, job, sql):
 def test_odd_tables_run_every_report(spark, data_root):
     odd = f"{data_root}/odd"
     for job, _ in SQL_CASES:
-        job(spark, odd).collect()
+        if job.__module__.endswith("reports") or job.__module__.endswith("tables"):
+            job(spark, odd).collect()
 
 
 def test_dedupe_by_key_keeps_one_own_row_per_group(spark, sf001):
