@@ -51,8 +51,9 @@ def decompose(
     """Turn text lines (column ``value``) into records of ``table``.
 
     Valid records go to the decomposed zone as Avro, replacing its contents;
-    the other lines go to the quarantine zone with their reason. Returns the
-    decomposed records read back. ``insert_time`` (one value for the run)
+    the other lines go to the quarantine zone with their reason. Each output
+    is its own pass over the lines, so neither needs the input held in memory.
+    Returns the decomposed records read back. ``insert_time`` (one value for the run)
     and ``uuid`` (an expression per row) default to the run's start and a
     random UUID.
     """
