@@ -2,8 +2,7 @@
 
 Lines of the flights topic are parsed as in decomposition; only valid
 29-field lines count. Aggregates keep their state in the checkpoint and
-emit the groups a batch updated, each batch under its own id, so the
-current value of a group is its row from the latest batch.
+emit the groups a batch updated (see ``updates``).
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.functions.text import utf8_text
 from aerolake.operators.delays import delay_by_origin, delay_cause_totals
-from aerolake.operators.latest import latest_per_key
 from aerolake.operators.records import LAYOUTS, parse_lines
 from aerolake.sources.topics import TopicSource, read_topic_stream
 from aerolake.streaming.runner import with_trigger
+from aerolake.streaming.updates import compact_updates, read_latest_updates, stream_updates
 
 
 def flight_lines(messages: DataFrame) -> DataFrame:
@@ -43,14 +42,6 @@ def stream_flights_to_parquet(
     return with_trigger(writer, trigger).start(path)
 
 
-def _updates_by_batch(aggregate: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
-
-
 def streaming_delay_by_origin(
     spark: SparkSession,
     source: TopicSource,
@@ -62,7 +53,7 @@ def streaming_delay_by_origin(
 ) -> StreamingQuery:
     """Running flight count and mean departure delay per origin."""
     lines = flight_lines(read_topic_stream(spark, source, topic, max_per_trigger=max_per_trigger))
-    return _updates_by_batch(delay_by_origin(lines), out, checkpoint, trigger)
+    return stream_updates(delay_by_origin(lines), out, checkpoint, trigger)
 
 
 def streaming_delay_cause_totals(
@@ -76,10 +67,10 @@ def streaming_delay_cause_totals(
 ) -> StreamingQuery:
     """Running totals of the five delay causes."""
     lines = flight_lines(read_topic_stream(spark, source, topic, max_per_trigger=max_per_trigger))
-    return _updates_by_batch(delay_cause_totals(lines), out, checkpoint, trigger)
+    return stream_updates(delay_cause_totals(lines), out, checkpoint, trigger)
 
 
-def read_latest_updates(spark: SparkSession, out: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """Current rows of a running aggregate: per key, the row of the latest batch."""
-    updates = spark.read.parquet(out)
-    return latest_per_key(updates, keys, order=("batch_id",), drop_null_keys=False).select(*columns)
+__all__ = [
+    "compact_updates", "flight_lines", "read_latest_updates", "stream_flights_to_parquet",
+    "streaming_delay_by_origin", "streaming_delay_cause_totals",
+]

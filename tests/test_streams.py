@@ -220,3 +220,27 @@ def test_replayed_batches_leave_one_copy(spark, scratch):
     assert bag(wordcount.read_interval_lines(spark, out).collect()) == bag([(t0, "(a,3)"), (t0, "(b,1)"), (t0, "(c,1)")])
     assert bag(wordcount.read_interval_counts(spark, out).collect()) == bag([(t0, "a", 3), (t0, "b", 1), (t0, "c", 1)])
     assert bag(wordcount.read_running_counts(spark, run_out).collect()) == bag([("a", 3), ("b", 1), ("c", 1)])
+
+
+def test_compacted_updates_read_the_same(spark, sf001, scratch):
+    topic = os.path.join(scratch, "topic")
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet")
+    early = F.col("timestamp") < F.lit("2018-01-16").cast("timestamp")
+    records.where(early).repartition(2).write.parquet(topic)
+    source = TopicSource(folder=topic)
+    out, ck = os.path.join(scratch, "o"), os.path.join(scratch, "ck")
+    cols = ["Origin", "conFlight", "delay"]
+    run = lambda: run_to_end(aggregates.streaming_delay_by_origin(spark, source, out, ck, trigger=AVAILABLE_NOW, max_per_trigger=1))
+    run()
+    snap = os.path.join(scratch, "snap1")
+    aggregates.compact_updates(spark, out, ["Origin"], snap)
+    records.where(~early).repartition(2).write.mode("append").parquet(topic)
+    run()
+    full = bag(aggregates.read_latest_updates(spark, out, ["Origin"], cols).collect())
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 4
+    assert bag(aggregates.read_latest_updates(spark, out, ["Origin"], cols, snap).collect()) == full
+    lines = aggregates.flight_lines(records.where(F.col("topic") == "flights"))
+    assert full == bag(delay_by_origin(lines).collect())
+    snap2 = os.path.join(scratch, "snap2")
+    aggregates.compact_updates(spark, out, ["Origin"], snap2, previous=snap)
+    assert bag(aggregates.read_latest_updates(spark, out, ["Origin"], cols, snap2).collect()) == full
