@@ -114,6 +114,11 @@ class DelayExploration:
     most_delayed: DataFrame
     join_preview: DataFrame
 
+    def write(self, folder: str) -> None:
+        """Write the three reports as Parquet under ``folder``, which must not exist yet."""
+        for name in ("cause_totals", "most_delayed", "join_preview"):
+            getattr(self, name).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{name}")
+
 
 def explore(spark: SparkSession, flights_path: str, airports_path: str, k: int = 20, preview: int = 5) -> DelayExploration:
     """Answer the delay questions over modelled Parquet tables, writing nothing."""
@@ -197,9 +202,14 @@ EXPLORE_DELAYS_SQL = MOST_DELAYED_ORIGINS_SQL
 
 
 def explore_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """The most delayed origins of the exploration over modelled flights and airports."""
-    result = explore(spark, table_path(folder, "flights"), table_path(folder, "airports"))
-    return result.most_delayed
+    """The exploration over modelled flights and airports; returns its most delayed origins.
+
+    All three reports are written to a fresh report folder, never into the
+    folders the exploration reads.
+    """
+    reports_dir = f"{work_folder(spark, 'explore_delays')}/reports"
+    explore(spark, table_path(folder, "flights"), table_path(folder, "airports")).write(reports_dir)
+    return spark.read.parquet(f"{reports_dir}/most_delayed")
 
 
 def topic_to_delay_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,6 +158,9 @@ def test_exploration_writes_nothing(spark, sf001, scratch):
     assert result.cause_totals.count() == 1
     assert result.join_preview.count() == 5
     assert result.most_delayed.count() == 20
+    result.write(os.path.join(scratch, "reports"))
+    assert spark.read.parquet(os.path.join(scratch, "reports", "join_preview")).count() == 5
+    assert sorted(os.listdir(os.path.join(scratch, "reports"))) == ["cause_totals", "join_preview", "most_delayed"]
     assert sorted(os.listdir(flights_path)) + sorted(os.listdir(airports_path)) == before
     with pytest.raises(AnalysisException):
         spark.read.parquet(os.path.join(scratch, "missing")).count()
