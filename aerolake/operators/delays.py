@@ -209,3 +209,18 @@ def busiest_routes(flights: DataFrame, k: int = 20) -> DataFrame:
         F.avg(to_number("ArrDelay")).alias("avg_arr_delay"),
     )
     return top_k(routes, [F.desc("flights"), F.asc("Origin"), F.asc("Dest")], k)
+
+
+def tail_utilisation(flights: DataFrame) -> DataFrame:
+    """Per tail number (placeholders 'NA', '0' and NULL as their own groups): flights and distinct routes.
+
+    A route is an (Origin, Dest) pair with both codes present. Spark counts
+    the distinct pairs in two aggregation steps, each task first reducing
+    its rows to distinct (tail, route) pairs, so a placeholder tail shared
+    by many rows stays spread over tasks.
+    """
+    route = F.when(F.col("Origin").isNotNull() & F.col("Dest").isNotNull(), F.struct("Origin", "Dest"))
+    return flights.groupBy("TailNum").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.countDistinct(route).alias("routes"),
+    )

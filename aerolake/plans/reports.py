@@ -204,3 +204,15 @@ BUSIEST_ROUTES_SQL = (
 def busiest_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 busiest routes with their mean arrival delay."""
     return delays.busiest_routes(load_flights(spark, folder), 20)
+
+
+TAIL_UTILISATION_SQL = (
+    "SELECT TailNum, count(*) AS flights, "
+    "count(DISTINCT CASE WHEN Origin IS NOT NULL AND Dest IS NOT NULL THEN struct_pack(o := Origin, d := Dest) END) AS routes "
+    "FROM flights GROUP BY TailNum"
+)
+
+
+def tail_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many flights and distinct routes each aircraft tail number flies."""
+    return delays.tail_utilisation(load_flights(spark, folder))
