@@ -1,10 +1,12 @@
 """Parsing one line of comma-separated text into its fields.
 
-Standard CSV rules: a field that starts with a double quote is quoted and may
-hold commas; inside it a doubled quote stands for one quote; text after the
-closing quote belongs to the same field. A quote anywhere else is literal.
-After parsing, fields are stripped of characters U+0000 to U+0020 at both
-ends and an empty field becomes NULL.
+A line splits at every comma that lies outside double quotes. Each field is
+stripped of characters U+0000 to U+0020 at both ends; a field then enclosed
+in double quotes is quoted: the enclosing quotes go, and a doubled quote
+inside stands for one quote. Quoted fields may hold commas. Quotes in any
+other place are part of the text, so a name such as '"Raquabel" Airways'
+written bare keeps its quotes, and padding around a quoted field (' "N3J" ')
+does not hide the quotes. Empty fields become NULL.
 
 Lines without any quote, the common case, take a plain split, and each field
 is cleaned by two small scalar expressions inside whole-stage code
@@ -22,8 +24,8 @@ from aerolake.functions.text import CONTROL_CHARS
 # A comma followed by an even number of quotes lies outside any quoted field.
 OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
-# A quoted field: opening quote, body with doubled quotes, closing quote, rest.
-QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"(.*)\z'
+# A quoted field: enclosed in quotes, inner quotes doubled.
+QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -39,11 +41,10 @@ def quote_aware_split(c: Column | str) -> Column:
 
 
 def unquote_field(f: Column) -> Column:
-    """Remove the quotes of a quoted field and undouble its inner quotes."""
-    body = F.replace(F.regexp_extract(f, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_extract(f, QUOTED_FIELD, 2)
-    quoted = F.startswith(f, F.lit('"')) & f.rlike(QUOTED_FIELD)
-    return F.when(quoted, F.concat(body, rest)).otherwise(f)
+    """Strip a field and, when it is enclosed in quotes, remove them and undouble inner quotes."""
+    t = F.btrim(f, F.lit(CONTROL_CHARS))
+    body = F.replace(F.regexp_extract(t, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    return F.when(t.rlike(QUOTED_FIELD), body).otherwise(t)
 
 
 def clean_field(field: Column) -> Column:

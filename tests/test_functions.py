@@ -68,35 +68,48 @@ def test_upper_is_full_unicode_mapping(spark):
     assert got == [t.upper() if t is not None else None for t in texts]
 
 
+CONTROL = "".join(chr(c) for c in range(0x21))
+
+
 def csv_expected(text):
-    """Python's csv reading of one line, then trimming; empty fields as None."""
-    fields = next(csv.reader([text])) if text != "" else [""]
-    out = [f.strip("".join(chr(c) for c in range(0x21))) for f in fields]
-    return [f if f != "" else None for f in out]
+    """The field rule in plain Python: split outside quotes, strip, unquote enclosed fields."""
+    import re
+
+    parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*\Z)', text) if '"' in text else text.split(",")
+    out = []
+    for p in parts:
+        p = p.strip(CONTROL)
+        m = re.match(r'(?s)^"((?:[^"]|"")*)"\Z', p)
+        if m:
+            p = m.group(1).replace('""', '"').strip(CONTROL)
+        out.append(p or None)
+    return out
 
 
 @pytest.mark.parametrize(
-    "line",
+    "line,fields",
     [
-        "ZZ,Zed Air",
-        '"Q","Q, Inc"',
-        ' "N3J","Nevvarmi Airlines" ',
-        'EK,"Raquabel" Airways',
-        '"XZ8","""Tezel"" Air Cargo"',
-        "a,,b,",
-        " pad , x ",
-        ",",
-        "single",
+        ("ZZ,Zed Air", ["ZZ", "Zed Air"]),
+        ('"Q","Q, Inc"', ["Q", "Q, Inc"]),
+        (' "N3J","Nevvarmi Airlines" ', ["N3J", "Nevvarmi Airlines"]),
+        ('EK,"Raquabel" Airways', ["EK", '"Raquabel" Airways']),
+        ('"XZ8","""Tezel"" Air Cargo"', ["XZ8", '"Tezel" Air Cargo']),
+        ("a,,b,", ["a", None, "b", None]),
+        (" pad , x ", ["pad", "x"]),
+        (",", [None, None]),
+        ("single", ["single"]),
+        ('""', [None]),
+        ('" spaced "', ["spaced"]),
     ],
 )
-def test_csv_fields_follow_csv_rules(spark, line):
+def test_csv_fields_rules(spark, line, fields):
     got = one_column(spark, [line]).select(csv_fields("v")).first()[0]
-    assert got == csv_expected(line)
+    assert got == fields == csv_expected(line)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=80, deadline=None)
 @given(st.lists(st.lists(st.text(alphabet='ab ,"', max_size=5), min_size=1, max_size=4), min_size=1, max_size=6))
-def test_csv_fields_round_trip_written_csv(spark, records):
+def test_csv_fields_read_back_written_records(spark, records):
     import io
 
     lines = []
@@ -105,4 +118,4 @@ def test_csv_fields_round_trip_written_csv(spark, records):
         csv.writer(buf, lineterminator="").writerow(rec)
         lines.append(buf.getvalue())
     got = [r[0] for r in one_column(spark, lines).select(csv_fields("v")).collect()]
-    assert got == [csv_expected(line) for line in lines]
+    assert got == [[f.strip(CONTROL) or None for f in rec] for rec in records]

@@ -1,7 +1,5 @@
 """Decomposing topic lines into records, and quarantining the rest, against a Python brute force."""
 
-import csv
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,18 +8,19 @@ from aerolake.operators.records import LAYOUTS, decompose_lines, parse_lines
 from aerolake.plans import zones
 from aerolake.schemas import LINE_FIELDS
 from tests.conftest import bag
+from tests.test_functions import csv_expected
 
 CONTROL = "".join(chr(c) for c in range(0x21))
 FIRST_NAME = {"flights": "year", "airports": "iata", "carriers": "code"}
 
 
 def brute_force(text, table):
-    """(reason, fields) of one line, by Python's csv module."""
+    """(reason, fields) of one line, by the field rule written in plain Python."""
     if text is None:
         return "null", None
     if text.strip(" ") == "":
         return "blank", None
-    fields = [f.strip(CONTROL) or None for f in next(csv.reader([text]))]
+    fields = csv_expected(text)
     names = [n.lower() for n in LAYOUTS[table].header_names]
     if all(i < len(fields) and (fields[i] or "").lower() == n for i, n in enumerate(names)):
         return "header", fields
