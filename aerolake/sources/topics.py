@@ -97,11 +97,21 @@ def read_topic_stream(
     return reader.parquet(source.folder).where(F.col("topic").isin(names))
 
 
-def read_topic_batch(spark: SparkSession, source: TopicSource, topics: str | list[str]) -> DataFrame:
-    """All messages of ``topics`` currently held, as a batch DataFrame."""
+def read_topic_batch(
+    spark: SparkSession,
+    source: TopicSource,
+    topics: str | list[str],
+    starting_offsets: str = "earliest",
+    ending_offsets: str = "latest",
+) -> DataFrame:
+    """The messages of ``topics`` between two offsets (all currently held by default), as a batch.
+
+    Offsets apply to Kafka; the file transport returns every message it holds.
+    """
     names = topic_list(topics)
     if source.brokers is not None:
-        opts = kafka_options(source.brokers, names)
+        opts = kafka_options(source.brokers, names, starting_offsets)
+        opts["endingOffsets"] = ending_offsets
         return spark.read.format("kafka").options(**opts, **source.options).load()
     reader = spark.read.schema(TOPIC_RECORD).options(**source.options)
     if source.file_glob:

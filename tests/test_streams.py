@@ -33,6 +33,16 @@ def add_messages(spark, folder, topic, values, start_offset=0, second=0, keys=No
     spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_batch_read_of_file_topic(spark, scratch):
+    from aerolake.sources.topics import read_topic_batch
+
+    topic = os.path.join(scratch, "topic")
+    add_messages(spark, topic, "test", ["a", "b"])
+    add_messages(spark, topic, "other", ["c"])
+    got = read_topic_batch(spark, TopicSource(folder=topic), "test,test")
+    assert sorted(r["value"].decode() for r in got.collect()) == ["a", "b"]
+
+
 def test_topic_list_and_kafka_options():
     assert topic_list("test,TextLinesTopic,test") == ["test", "TextLinesTopic"]
     opts = kafka_options("b:9092", ["carriers"], group_id="g")
