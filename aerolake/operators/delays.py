@@ -224,3 +224,16 @@ def tail_utilisation(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("flights"),
         F.countDistinct(route).alias("routes"),
     )
+
+
+def most_delayed_routes(flights: DataFrame, min_flights: int = 50, k: int = 20) -> DataFrame:
+    """The k routes with the worst mean arrival delay among routes flown at least ``min_flights`` times.
+
+    NULL means rank last; ties go to the smaller codes.
+    """
+    routes = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).groupBy("Origin", "Dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(to_number("ArrDelay")).alias("avg_arr_delay"),
+    )
+    busy = routes.where(F.col("flights") >= min_flights)
+    return top_k(busy, [F.desc_nulls_last("avg_arr_delay"), F.asc("Origin"), F.asc("Dest")], k)

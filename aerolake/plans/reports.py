@@ -216,3 +216,16 @@ TAIL_UTILISATION_SQL = (
 def tail_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """How many flights and distinct routes each aircraft tail number flies."""
     return delays.tail_utilisation(load_flights(spark, folder))
+
+
+MOST_DELAYED_ROUTES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY avg_arr_delay DESC NULLS LAST, Origin, Dest) AS INTEGER) AS rank, "
+    f"Origin, Dest, flights, avg_arr_delay FROM (SELECT Origin, Dest, count(*) AS flights, "
+    f"avg({number('ArrDelay')}) AS avg_arr_delay FROM flights WHERE Origin IS NOT NULL AND Dest IS NOT NULL "
+    "GROUP BY Origin, Dest HAVING count(*) >= 50) ORDER BY rank LIMIT 20"
+)
+
+
+def most_delayed_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 routes with the worst mean arrival delay among those with at least 50 flights."""
+    return delays.most_delayed_routes(load_flights(spark, folder), 50, 20)

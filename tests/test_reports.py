@@ -89,6 +89,7 @@ SQL_CASES = [
     (reports.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL),
     (reports.busiest_routes, reports.BUSIEST_ROUTES_SQL),
     (reports.tail_utilisation, reports.TAIL_UTILISATION_SQL),
+    (reports.most_delayed_routes, reports.MOST_DELAYED_ROUTES_SQL),
     (reports.late_arriving_records, reports.LATE_ARRIVING_RECORDS_SQL),
     (messages.constant_values, messages.CONSTANT_VALUES_SQL),
     (zones.promote_airports, zones.PROMOTE_AIRPORTS_SQL),
