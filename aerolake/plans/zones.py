@@ -22,6 +22,7 @@ from aerolake.plans.messages import topic_messages
 from aerolake.plans.reports import MOST_DELAYED_ORIGINS_SQL, load_airports, load_flights
 from aerolake.schemas import AIRPORTS, TABLE_SCHEMAS, bind_schema
 from aerolake.sinks.files import create_parquet, overwrite_parquet, read_raw_lines, write_avro
+from aerolake.sinks.files import insert_overwrite_table as insert_overwrite_table_from_view
 from aerolake.sources.files import read_avro, read_parquet
 from aerolake.sources.topics import TopicSource
 from aerolake.session import read_table, spread, table_path, work_folder
@@ -260,10 +261,9 @@ def insert_overwrite_table(spark: SparkSession, folder: str) -> DataFrame:
     work = work_folder(spark, "catalog_airports")
     name = "modelled_airports_" + work.rsplit("-", 1)[-1]
     load_airports(spark, folder).createOrReplaceTempView(f"{name}_view")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({AIRPORT_COLUMNS_DDL}) USING parquet LOCATION '{work}/{name}'")
     for _ in range(2):
-        spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {name}_view")
-    return spark.table(name)
+        table = insert_overwrite_table_from_view(spark, f"{name}_view", name, AIRPORT_COLUMNS_DDL, f"{work}/{name}")
+    return table
 
 
 def merge_latest(spark: SparkSession, current: DataFrame, changes: DataFrame, keys: list[str], target: str) -> DataFrame:

@@ -70,12 +70,17 @@ def write_avro(df: DataFrame, target: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).format(AVRO).save(target)
 
 
-def insert_overwrite_table(spark: SparkSession, view: str, table: str, columns_sql: str) -> DataFrame:
+def insert_overwrite_table(
+    spark: SparkSession, view: str, table: str, columns_sql: str, location: str | None = None
+) -> DataFrame:
     """Replace the contents of Parquet catalog table ``table`` with the rows of ``view``.
 
-    The table is created if missing; columns of the view are taken by position.
+    The table is created if missing, at ``location`` when given (a shared
+    folder) rather than under the session's warehouse; columns of the view
+    are taken by position.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_sql}) USING parquet")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns_sql}) USING parquet{where}")
     spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {view}")
     return spark.table(table)
 
