@@ -92,8 +92,3 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.options(**RAW_READ_OPTIONS).schema("value string").csv(path)
     return df.select(F.coalesce(F.col("value"), F.lit("")).alias("value"))
-
-
-def write_text_lines(df: DataFrame, target: str, column: str = "line") -> None:
-    """Write one text line per row into folder ``target``, replacing it."""
-    df.select(column).write.mode("overwrite").text(target)

@@ -254,3 +254,24 @@ def test_compacted_updates_read_the_same(spark, sf001, scratch):
     snap2 = os.path.join(scratch, "snap2")
     aggregates.compact_updates(spark, out, ["Origin"], snap2, previous=snap)
     assert bag(aggregates.read_latest_updates(spark, out, ["Origin"], cols, snap2).collect()) == full
+
+
+def test_batch_word_counts_equal_the_running_stream(spark, sf001):
+    from aerolake.operators.words import word_counts
+
+    records = spark.read.parquet(f"{sf001}/topic_records.parquet").where(F.col("topic") == "test")
+    assert bag(word_counts(records).collect()) == bag(streams.running_word_count(spark, sf001).collect())
+
+
+def test_constant_values_published_and_message_text(spark, scratch):
+    from aerolake.operators.messages import message_text
+
+    topic = os.path.join(scratch, "topic")
+    # Made-up messages; the third holds a byte that is not valid UTF-8 on purpose.
+    add_messages(spark, topic, "TextLinesTopic", ["one", None, b"t\xffo"], keys=[b"k1", None, b"k3"])
+    source, sink = TopicSource(folder=topic), TopicSink(folder=os.path.join(scratch, "out"))
+    run_to_end(transforms.publish_constant(spark, source, sink, os.path.join(scratch, "ck"), "ConstantTopic", trigger=AVAILABLE_NOW))
+    got = read_published(spark, sink, "ConstantTopic").collect()
+    assert bag((r["key"], r["value"]) for r in got) == bag([(b"k1", b"asd"), (None, b"asd"), (b"k3", b"asd")])
+    texts = message_text(spark.read.parquet(topic)).collect()
+    assert sorted((r["value"] for r in texts), key=repr) == sorted(["one", None, "t\ufffdo"], key=repr)
