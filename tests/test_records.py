@@ -89,3 +89,28 @@ def test_decompose_job_writes_avro_and_quarantine(spark, sf001, scratch):
     assert records.count() > 0
     quarantined = spark.read.parquet(lake.path("quarantine", "carriers"))
     assert quarantined.count() + records.count() == lines.count()
+
+
+def test_topic_to_delay_report_matches_python(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    number = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    groups = defaultdict(lambda: [0, 0.0, 0])
+    for _, _, text in topic_lines(sf001, "flights"):
+        reason, fields = brute_force(text, "flights")
+        if reason is not None:
+            continue
+        origin, dep = fields[16], fields[15]
+        g = groups[origin]
+        g[0] += 1
+        if dep is not None and number.match(dep.strip(" ")):
+            g[1] += float(dep.strip(" "))
+            g[2] += 1
+    rows = [(o, n, s / c if c else None) for o, (n, s, c) in groups.items()]
+    rows.sort(key=lambda r: (r[2] is None, -(r[2] or 0.0), r[0] is None, (r[0] or "").encode()))
+    want = [(i + 1, o, n, d) for i, (o, n, d) in enumerate(rows[:20])]
+    got = sorted(tuple(r) for r in zones.topic_to_delay_report(spark, sf001).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None) and (g[3] is None or abs(g[3] - w[3]) < 1e-9)
