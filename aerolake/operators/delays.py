@@ -237,3 +237,28 @@ def most_delayed_routes(flights: DataFrame, min_flights: int = 50, k: int = 20)
     )
     busy = routes.where(F.col("flights") >= min_flights)
     return top_k(busy, [F.desc_nulls_last("avg_arr_delay"), F.asc("Origin"), F.asc("Dest")], k)
+
+
+def on_time_rate_by_carrier_month(flights: DataFrame, within: float = 15.0) -> DataFrame:
+    """Per carrier and flight month: operated flights and the share arriving within ``within`` minutes.
+
+    Operated flights are those not cancelled ('1'). The rate counts operated
+    flights whose ArrDelay is a number; NULL when none is. Rows without a
+    real flight date are left out.
+    """
+    arr = to_number("ArrDelay")
+    operated = ~F.col("Cancelled").eqNullSafe("1")
+    dated = flights.select(
+        "UniqueCarrier",
+        F.date_format(flight_date(flights), "yyyy-MM").alias("flight_month"),
+        operated.alias("operated"),
+        arr.alias("arr"),
+    ).where(F.col("flight_month").isNotNull())
+    timed = F.col("operated") & F.col("arr").isNotNull()
+    return dated.groupBy("UniqueCarrier", "flight_month").agg(
+        F.count(F.when(F.col("operated"), 1)).alias("operated"),
+        F.try_divide(
+            F.count(F.when(timed & (F.col("arr") <= within), 1)).cast("double"),
+            F.count(F.when(timed, 1)).cast("double"),
+        ).alias("on_time_rate"),
+    )

@@ -229,3 +229,18 @@ MOST_DELAYED_ROUTES_SQL = (
 def most_delayed_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 routes with the worst mean arrival delay among those with at least 50 flights."""
     return delays.most_delayed_routes(load_flights(spark, folder), 50, 20)
+
+
+ON_TIME_RATE_BY_CARRIER_MONTH_SQL = (
+    "SELECT UniqueCarrier, strftime(fd, '%Y-%m') AS flight_month, "
+    "count(*) FILTER (WHERE Cancelled IS DISTINCT FROM '1') AS operated, "
+    "CAST(count(*) FILTER (WHERE Cancelled IS DISTINCT FROM '1' AND arr IS NOT NULL AND arr <= 15) AS DOUBLE) "
+    "/ nullif(count(*) FILTER (WHERE Cancelled IS DISTINCT FROM '1' AND arr IS NOT NULL), 0) AS on_time_rate "
+    f"FROM (SELECT UniqueCarrier, Cancelled, {FLIGHT_DATE_SQL} AS fd, {number('ArrDelay')} AS arr FROM flights) "
+    "WHERE fd IS NOT NULL GROUP BY 1, 2"
+)
+
+
+def on_time_rate_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Punctuality of each carrier per month: the share of operated flights arriving within 15 minutes."""
+    return delays.on_time_rate_by_carrier_month(load_flights(spark, folder), 15.0)

@@ -90,6 +90,7 @@ SQL_CASES = [
     (reports.busiest_routes, reports.BUSIEST_ROUTES_SQL),
     (reports.tail_utilisation, reports.TAIL_UTILISATION_SQL),
     (reports.most_delayed_routes, reports.MOST_DELAYED_ROUTES_SQL),
+    (reports.on_time_rate_by_carrier_month, reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL),
     (reports.late_arriving_records, reports.LATE_ARRIVING_RECORDS_SQL),
     (messages.constant_values, messages.CONSTANT_VALUES_SQL),
     (zones.promote_airports, zones.PROMOTE_AIRPORTS_SQL),
