@@ -262,3 +262,42 @@ def on_time_rate_by_carrier_month(flights: DataFrame, within: float = 15.0) -> D
             F.count(F.when(timed, 1)).cast("double"),
         ).alias("on_time_rate"),
     )
+
+
+# Mean earth radius in statute miles, the unit of the Distance field.
+EARTH_RADIUS_MILES = 3958.8
+
+
+def great_circle_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Haversine distance in miles between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return 2 * F.lit(EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
+
+
+def distance_check(flights: DataFrame, airports: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Per route whose airports both have coordinates: flights, and flights whose Distance is off.
+
+    A flight is off when its Distance is not a number or differs from the
+    great-circle distance between the latest coordinates of its airports
+    by more than ``tolerance`` of that distance. Flights are reduced to one
+    row per (route, Distance) before the join with the airports.
+    """
+    per_distance = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).groupBy(
+        "Origin", "Dest", to_number("Distance").alias("stated")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    places = latest_airport_records(airports).select(
+        "iata", to_number("lat").alias("lat"), to_number("longt").alias("lon")
+    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    o = places.select(F.col("iata").alias("Origin"), F.col("lat").alias("olat"), F.col("lon").alias("olon"))
+    d = places.select(F.col("iata").alias("Dest"), F.col("lat").alias("dlat"), F.col("lon").alias("dlon"))
+    joined = per_distance.join(o, "Origin").join(d, "Dest").withColumn(
+        "gc", F.round(great_circle_miles(F.col("olat"), F.col("olon"), F.col("dlat"), F.col("dlon")), 3)
+    )
+    off = F.col("stated").isNull() | (F.abs(F.col("stated") - F.col("gc")) > F.lit(tolerance) * F.col("gc"))
+    return joined.groupBy("Origin", "Dest").agg(
+        F.sum("n").alias("flights"),
+        F.coalesce(F.sum(F.when(off, F.col("n"))), F.lit(0)).cast("bigint").alias("mismatched"),
+        F.max("gc").alias("great_circle_miles"),
+    )

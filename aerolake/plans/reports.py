@@ -244,3 +244,23 @@ ON_TIME_RATE_BY_CARRIER_MONTH_SQL = (
 def on_time_rate_by_carrier_month(spark: SparkSession, folder: str) -> DataFrame:
     """Punctuality of each carrier per month: the share of operated flights arriving within 15 minutes."""
     return delays.on_time_rate_by_carrier_month(load_flights(spark, folder), 15.0)
+
+
+DISTANCE_CHECK_SQL = (
+    "WITH places AS (SELECT iata, " + number("lat") + " AS lat, " + number("longt") + " AS lon "
+    f"FROM ({LATEST_AIRPORTS_SQL})), "
+    "per AS (SELECT Origin, Dest, " + number("Distance") + " AS stated, count(*) AS n FROM flights "
+    "WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY 1, 2, 3), "
+    "j AS (SELECT per.*, round(2 * 3958.8 * asin(sqrt(pow(sin(radians(d.lat - o.lat) / 2), 2) + "
+    "cos(radians(o.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - o.lon) / 2), 2))), 3) AS gc "
+    "FROM per JOIN places o ON per.Origin = o.iata JOIN places d ON per.Dest = d.iata "
+    "WHERE o.lat IS NOT NULL AND o.lon IS NOT NULL AND d.lat IS NOT NULL AND d.lon IS NOT NULL) "
+    "SELECT Origin, Dest, sum(n) AS flights, "
+    "CAST(coalesce(sum(n) FILTER (WHERE stated IS NULL OR abs(stated - gc) > 0.1 * gc), 0) AS BIGINT) AS mismatched, "
+    "max(gc) AS great_circle_miles FROM j GROUP BY Origin, Dest"
+)
+
+
+def distance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose stated distances disagree with their airports' coordinates."""
+    return delays.distance_check(load_flights(spark, folder), load_airports(spark, folder), 0.1)

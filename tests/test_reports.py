@@ -91,6 +91,7 @@ SQL_CASES = [
     (reports.tail_utilisation, reports.TAIL_UTILISATION_SQL),
     (reports.most_delayed_routes, reports.MOST_DELAYED_ROUTES_SQL),
     (reports.on_time_rate_by_carrier_month, reports.ON_TIME_RATE_BY_CARRIER_MONTH_SQL),
+    (reports.distance_check, reports.DISTANCE_CHECK_SQL),
     (reports.late_arriving_records, reports.LATE_ARRIVING_RECORDS_SQL),
     (messages.constant_values, messages.CONSTANT_VALUES_SQL),
     (zones.promote_airports, zones.PROMOTE_AIRPORTS_SQL),
@@ -210,3 +211,13 @@ def test_late_arriving_records_match_python(spark, sf001):
         a[2] = lag if a[2] is None else max(a[2], lag)
     want = [(k, v[0], v[1], v[2]) for k, v in acc.items()]
     assert bag(reports.late_arriving_records(spark, sf001).collect()) == bag(want)
+
+
+def test_great_circle_of_known_points(spark):
+    from aerolake.operators.delays import great_circle_miles
+
+    # One degree of latitude is about 69.09 miles; antipodes are half the circumference.
+    df = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 0.0, 180.0)], "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(great_circle_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert abs(got[0] - 69.09) < 0.01
+    assert abs(got[1] - 3.141592653589793 * 3958.8) < 1e-6
