@@ -81,3 +81,17 @@ def test_line_parsing_runs_in_the_jvm(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,flights)]" in text
     # Lines without quotes take the plain split; only quoted lines unquote their fields.
     assert ", ,, -1) ELSE transform(split(" in text
+
+
+def test_route_reports_reduce_flights_first(spark, sf001):
+    text = plan(reports.distance_check(spark, sf001))
+    lines = text.splitlines()
+    first_agg = min(i for i, l in enumerate(lines) if "HashAggregate" in l or "SortAggregate" in l)
+    first_join = min(i for i, l in enumerate(lines) if "Join" in l)
+    assert first_agg < first_join
+    assert "SortMergeJoin" not in text
+    # Distinct routes: (tail, route) pairs are de-duplicated in each task and
+    # shuffled by pair, so a placeholder tail shared by many rows is spread out.
+    tails = plan(reports.tail_utilisation(spark, sf001))
+    assert "partial_count(distinct" in tails
+    assert tails.count("Exchange") >= 2
