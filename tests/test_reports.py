@@ -221,3 +221,19 @@ def test_great_circle_of_known_points(spark):
     got = [r[0] for r in df.select(great_circle_miles(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
     assert abs(got[0] - 69.09) < 0.01
     assert abs(got[1] - 3.141592653589793 * 3958.8) < 1e-6
+
+
+def test_global_rank_numbers_every_row_in_order(spark, scratch):
+    import random
+
+    from aerolake.operators.ranking import global_rank
+
+    rng = random.Random(7)
+    rows = [(f"w{i:04d}", rng.randint(1, 5)) for i in range(500)]
+    df = spark.createDataFrame(rows, "value string, count bigint")
+    order = [F.desc("count"), F.asc("value")]
+    want = [(i + 1, v, c) for i, (v, c) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
+    for stage in (None, f"{scratch}/stage"):
+        got = sorted(tuple(r) for r in global_rank(df, order, 7, stage=stage).collect())
+        assert got == want
+    assert sorted(tuple(r) for r in global_rank(df.limit(0), order, 7).collect()) == []
