@@ -1,8 +1,10 @@
 """From raw lines to decomposed records, with malformed lines set aside.
 
-A line is parsed once into trimmed CSV fields; a reason column then says why
-a line cannot become a record ('null', 'blank', 'header', 'field_count', in
-that order of checking), and valid lines become records with audit fields.
+A line is split once into its fields by the rule of ``functions.csvline``
+(split outside quotes, strip, unquote enclosed fields, empty as NULL); a
+reason column then says why a line cannot become a record ('null', 'blank',
+'header', 'field_count', in that order of checking), and valid lines become
+records with audit fields.
 """
 
 from __future__ import annotations
