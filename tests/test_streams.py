@@ -275,3 +275,11 @@ def test_constant_values_published_and_message_text(spark, scratch):
     assert bag((r["key"], r["value"]) for r in got) == bag([(b"k1", b"asd"), (None, b"asd"), (b"k3", b"asd")])
     texts = message_text(spark.read.parquet(topic)).collect()
     assert sorted((r["value"] for r in texts), key=repr) == sorted(["one", None, "t\ufffdo"], key=repr)
+
+
+def test_landing_with_spark_csv_defaults_trims_spaces(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    add_messages(spark, topic, "carriers", [" pad ", "ZZ,Zed Air"])
+    raw, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
+    run_to_end(landing.land_topic(spark, TopicSource(folder=topic), "carriers", raw, ckpt, trigger=AVAILABLE_NOW, exact=False))
+    assert sorted(r["value"] for r in read_raw_lines(spark, raw).collect()) == ["ZZ,Zed Air", "pad"]
