@@ -114,3 +114,14 @@ def test_topic_to_delay_report_matches_python(spark, sf001):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None) and (g[3] is None or abs(g[3] - w[3]) < 1e-9)
+
+
+def test_decompose_twice_replaces_both_zones(spark, sf001, scratch):
+    lake = zones.Lake(scratch)
+    lines = spark.createDataFrame(topic_lines(sf001, "airports"), "partition int, offset bigint, value string")
+    first = zones.decompose(spark, lines, "airports", lake, insert_time="2024-01-01 00:00:00").count()
+    quarantined = spark.read.parquet(lake.path("quarantine", "airports")).count()
+    second = zones.decompose(spark, lines, "airports", lake, insert_time="2024-01-02 00:00:00")
+    assert second.count() == first
+    assert {r["insert_time"] for r in second.collect()} == {"2024-01-02 00:00:00"}
+    assert spark.read.parquet(lake.path("quarantine", "airports")).count() == quarantined
