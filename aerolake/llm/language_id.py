@@ -163,7 +163,7 @@ def languages(text: Column, model: Broadcast) -> Column:
                 continue
             scores = np.column_stack([np.add.reduceat(column[cells], begins) for column in known.logs.T])
             allowed = known.written[scripts]
-            scores[~allowed & allowed.any(axis=1)[:, None]] = -1e6
+            scores[~allowed & allowed.any(axis=1)[:, None]] = -1e30
             labels = _paths(scores, offsets)
             owner = np.repeat(np.arange(count), np.diff(offsets))
             letters = np.diff(np.append(begins, len(cells))) - 1

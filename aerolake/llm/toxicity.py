@@ -144,10 +144,8 @@ def train(
     texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
     rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_doc", "_toxic", "_text")
     rows = sorted(map(tuple, rows.collect()))
-    parts = [{0: [], 1: []} for _ in range(2)]
-    for place, (_, mark, body) in enumerate(rows):
-        parts[place % 2][mark].append(body)
-    first, second = parts
+    texts_of = {mark: [body for _, own, body in rows if own == mark] for mark in (0, 1)}
+    first, second = ({mark: texts[half::2] for mark, texts in texts_of.items()} for half in (0, 1))
     model = ToxicityModel(
         _ordinary_content(first[0]), _toxic_content(first[1], first[0], share), (-5.0, 0.0, 0.0)
     )
