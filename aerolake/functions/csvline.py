@@ -1,7 +1,8 @@
 """Parsing one line of comma-separated text into its fields.
 
-A line splits at every comma that lies outside double quotes. Each field is
-stripped of characters U+0000 to U+0020 at both ends; a field then enclosed
+Fields are read from left to right. A field that opens with a double quote
+reaches to its closing quote, if only white space follows up to the next comma;
+any other field reaches to the next comma. Each field is stripped of characters U+0000 to U+0020 at both ends; a field then enclosed
 in double quotes is quoted: the enclosing quotes go, and a doubled quote
 inside stands for one quote. Quoted fields may hold commas. Quotes in any
 other place are part of the text, so a name such as '"Raquabel" Airways'
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.text import CONTROL_CHARS
 
-# A comma followed by an even number of quotes lies outside any quoted field.
-OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One field after its comma: a quoted one with the blanks around it, or text up to
+# the next comma. Nothing is matched twice, so long fields need no stack.
+FIELD = r'(?s),([\x00-\x20]*+"[^"]*+(?:""[^"]*+)*+"[\x00-\x20]*+(?=,|\z)|[^,]*+)'
 
 # A quoted field: enclosed in quotes, inner quotes doubled.
-QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"\z'
+QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"\z'
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +38,7 @@ def quote_aware_split(c: Column | str) -> Column:
     """Split a line at the commas that lie outside quoted fields, and unquote the fields."""
     text = _col(c)
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
-        F.transform(F.split(text, OUTSIDE_QUOTES_COMMA, -1), unquote_field)
+        F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD), F.lit(1)), unquote_field)
     )
 
 

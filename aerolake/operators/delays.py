@@ -143,9 +143,9 @@ def numeric_delays(flights: DataFrame) -> DataFrame:
     return flights.select("uuid", *[to_number(f).alias(f) for f in fields])
 
 
-def tail_numbers_per_carrier(flights: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def tail_numbers_per_carrier(flights: DataFrame) -> DataFrame:
     """Per carrier: an estimate of the number of distinct non-NULL tail numbers."""
-    return distinct_estimate(flights, ["UniqueCarrier"], "TailNum", "tails_estimate", relative_error)
+    return distinct_estimate(flights, ["UniqueCarrier"], "TailNum", "tails_estimate")
 
 
 
@@ -166,7 +166,7 @@ def cancellations_by_carrier(flights: DataFrame) -> DataFrame:
 def scheduled_hour(c: Column | str) -> Column:
     """The hour of a clock time written hmm or hhmm (0..2359); NULL for anything else."""
     text = F.col(c) if isinstance(c, str) else c
-    valid = text.rlike("^[0-9]{1,4}$") & (text.try_cast("int") < 2400) & (F.pmod(text.try_cast("int"), F.lit(100)) < 60)
+    valid = text.rlike("^[0-9]{1,4}\\z") & (text.try_cast("int") < 2400) & (F.pmod(text.try_cast("int"), F.lit(100)) < 60)
     return F.when(valid, F.floor(text.try_cast("int") / 100).cast("int"))
 
 
@@ -181,7 +181,7 @@ def delay_by_departure_hour(flights: DataFrame) -> DataFrame:
 
 def flight_date(flights: DataFrame) -> Column:
     """The flight's date when Year, Month and DayofMonth are whole numbers forming a real date."""
-    whole = F.col("Year").rlike("^[0-9]{1,4}$") & F.col("Month").rlike("^[0-9]{1,2}$") & F.col("DayofMonth").rlike("^[0-9]{1,2}$")
+    whole = F.col("Year").rlike("^[0-9]{1,4}\\z") & F.col("Month").rlike("^[0-9]{1,2}\\z") & F.col("DayofMonth").rlike("^[0-9]{1,2}\\z")
     text = F.concat_ws("-", F.lpad("Year", 4, "0"), F.lpad("Month", 2, "0"), F.lpad("DayofMonth", 2, "0"))
     return F.when(whole, F.try_to_date(text, "yyyy-MM-dd"))
 

@@ -2,16 +2,16 @@
 
 Re-sent records carry a later ``insert_time`` (fixed-width text, so text order
 is time order) and a new ``uuid``; ties on time go to the greatest uuid.
-The winner is chosen by an aggregate of ``max(struct(insert_time, uuid, ...))``
-rather than a window: each map task first reduces its rows to one per key, so
-a hot key never lands whole in a single task.
+The winner is row number 1 of its key. Spark applies that limit in every task
+before the shuffle too, which leaves one row per key and task, so a hot key
+never lands whole in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fields identifying one flight across re-sends.
@@ -39,10 +39,9 @@ def latest_per_key(
     if drop_null_keys:
         for k in keys:
             source = source.where(F.col(k).isNotNull())
-    best = source.groupBy(*keys).agg(
-        F.max(F.struct(*[F.col(c) for c in packed])).alias("_best")
-    )
-    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in packed])
+    ranked = source.withColumn("_place", F.row_number().over(newest_first))
+    return ranked.where("_place = 1").select(*df.columns)
 
 
 def latest_airport_records(airports: DataFrame) -> DataFrame:

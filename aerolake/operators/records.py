@@ -86,6 +86,18 @@ def records_from_lines(
     )
 
 
+def first_field_reason(topic: Column, raw_fields: Column, value: Column) -> Column:
+    """Why a line of any table's topic is no record, judged by its first field and its length."""
+    counts = F.create_map(*[F.lit(x) for name, layout in LAYOUTS.items() for x in (name, len(layout.fields))])
+    names = F.create_map(*[F.lit(x) for name, layout in LAYOUTS.items() for x in (name, layout.fields[0].lower())])
+    return (
+        F.when(value.isNull(), "null")
+        .when(F.trim(value) == "", "blank")
+        .when(F.lower(csv_field(raw_fields, 0)) == names[topic], "header")
+        .when(F.size(raw_fields) != counts[topic], "field_count")
+    )
+
+
 def malformed_from_lines(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """Parsed lines that cannot become records, with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason")

@@ -80,8 +80,7 @@ def top_running_words(spark: SparkSession, folder: str) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first rows of each micro-batch of all topics."""
     work = work_folder(spark, "preview")
-    topics = "flights,airports,carriers,test,TextLinesTopic"
-    run_to_end(wordcount.preview_batches(spark, topic_source(folder), topics, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    run_to_end(wordcount.preview_batches(spark, topic_source(folder), None, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{work}/out").select("batch_id", "topic", "partition", "offset", "value")
 
 
@@ -150,6 +149,5 @@ def streaming_delay_cause_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_all_topics(spark: SparkSession, source: TopicSource, work: str, max_files: int | None = None, trigger: dict | None = None):
     """Start landing every message of every topic as Parquet rows under ``work``."""
-    topics = "flights,airports,carriers,test,TextLinesTopic"
-    return landing.land_messages(spark, source, topics, f"{work}/out", f"{work}/checkpoint", trigger=trigger, max_per_trigger=max_files)
+    return landing.land_messages(spark, source, None, f"{work}/out", f"{work}/checkpoint", trigger=trigger, max_per_trigger=max_files)
 

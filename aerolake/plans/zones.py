@@ -10,14 +10,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.functions.csvline import quote_aware_split
 from aerolake.functions.text import utf8_text
 from aerolake.operators.delays import delay_cause_totals, flights_with_origin_airports, most_delayed_origins
 from aerolake.operators.latest import dedupe_flight_records, latest_per_key, upsert_latest
-from aerolake.operators.records import LAYOUTS, malformed_from_lines, parse_lines, records_from_lines, run_start_text
+from aerolake.operators.records import (
+    LAYOUTS,
+    first_field_reason,
+    malformed_from_lines,
+    parse_lines,
+    records_from_lines,
+    run_start_text,
+)
 from aerolake.plans.messages import topic_messages
 from aerolake.plans.reports import MOST_DELAYED_ORIGINS_SQL, load_airports, load_flights
 from aerolake.schemas import AIRPORTS, TABLE_SCHEMAS, bind_schema
@@ -25,7 +34,7 @@ from aerolake.sinks.files import create_parquet, overwrite_parquet, read_raw_lin
 from aerolake.sinks.files import insert_overwrite_table as insert_overwrite_table_from_view
 from aerolake.sources.files import read_avro, read_parquet
 from aerolake.sources.topics import TopicSource
-from aerolake.session import read_table, spread, table_path, work_folder
+from aerolake.session import read_table, table_path, work_folder
 from aerolake.streaming.landing import land_topic
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
@@ -52,19 +61,21 @@ def decompose(
     """Turn text lines (column ``value``) into records of ``table``.
 
     Valid records go to the decomposed zone as Avro, replacing its contents;
-    the other lines go to the quarantine zone with their reason. Each output
-    is its own pass over the lines, so neither needs the input held in memory.
+    the other lines go to the quarantine zone with their reason. Lines are
+    parsed once, and the parsed rows wait on the executors' disks for both writes.
     Returns the decomposed records read back. ``insert_time`` (one value for the run)
     and ``uuid`` (an expression per row) default to the run's start and a
     random UUID.
     """
     layout = LAYOUTS[table]
-    parsed = parse_lines(spread(lines), layout)
-    records = records_from_lines(parsed, layout, insert_time or run_start_text(), uuid)
+    parsed = parse_lines(lines, layout).persist(StorageLevel.DISK_ONLY)
     target = lake.path("decomposed", table)
-    write_avro(records, target)
-    keep = list(lines.columns)
-    malformed_from_lines(parsed, keep).write.mode("overwrite").parquet(lake.path("quarantine", table))
+    try:
+        write_avro(records_from_lines(parsed, layout, insert_time or run_start_text(), uuid), target)
+        malformed = malformed_from_lines(parsed, list(lines.columns))
+        malformed.write.mode("overwrite").parquet(lake.path("quarantine", table))
+    finally:
+        parsed.unpersist()
     return read_avro(spark, target)
 
 
@@ -156,27 +167,23 @@ def decompose_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
     return decompose(spark, _message_lines(spark, folder, "flights"), "flights", lake)
 
 
-def quarantine_lines(lines: DataFrame, tables: list[str]) -> DataFrame:
-    """Lines of each table's topic that cannot become records, with the reason."""
-    parts = []
-    lines = spread(lines)
-    for table in tables:
-        parsed = parse_lines(lines.where(F.col("topic") == table), LAYOUTS[table])
-        parts.append(malformed_from_lines(parsed, ["topic", "partition", "offset", "value"]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def quarantine_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the tables' topics that cannot become records, with the reason.
+
+    A line is a header here as soon as its first field is the first field's name.
+    """
+    parsed = lines.withColumn("raw_fields", quote_aware_split("value"))
+    reason = first_field_reason(F.col("topic"), F.col("raw_fields"), F.col("value"))
+    return malformed_from_lines(parsed.withColumn("reason", reason), ["topic", "partition", "offset", "value"])
 
 
 def malformed_topic_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined flights, airports and carriers messages, written to their own folder."""
-    tables = ["flights", "airports", "carriers"]
-    lines = topic_messages(spark, folder, *tables).select(
+    lines = topic_messages(spark, folder, *LAYOUTS).select(
         "topic", "partition", "offset", utf8_text("value").alias("value")
     )
     target = f"{work_folder(spark, 'quarantine')}/quarantine/topics"
-    quarantine_lines(lines, tables).write.mode("overwrite").parquet(target)
+    quarantine_lines(lines).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -36,17 +36,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder holding one Parquet file per table."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the input has fewer partitions.
-
-    A scan yields one partition per file split, and a split never cuts a
-    Parquet row group, so a small topic file can arrive as a single
-    partition. CPU-heavy row work (parsing lines) then runs on one core. Large
-    inputs have many more splits than cores and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

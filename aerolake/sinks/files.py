@@ -7,9 +7,6 @@ of the DataFrame's own input files.
 
 from __future__ import annotations
 
-import posixpath
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,26 +31,44 @@ class UnsafeOverwrite(RuntimeError):
     """The target of an overwrite holds files that the write reads."""
 
 
-def _norm(path: str) -> tuple[str, str]:
-    parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    netloc = parsed.netloc if scheme != "file" else ""
-    return f"{scheme}://{netloc}", posixpath.normpath(parsed.path or "/")
+def _qualified(spark: SparkSession, path) -> tuple[str, str]:
+    """File system and plain path, completed by the session's defaults as a write would be."""
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", uri.getPath().rstrip("/") + "/"
+
 
+def reads_from(df: DataFrame, target: str) -> bool:
+    """True when the folder ``target`` holds files that ``df`` is read from.
 
-def holds_any(target: str, files: list[str]) -> bool:
-    """True when any of ``files`` lies at or under the folder ``target``."""
-    t_root, t_path = _norm(target)
-    for f in files:
-        f_root, f_path = _norm(f)
-        if f_root == t_root and (f_path == t_path or f_path.startswith(t_path.rstrip("/") + "/")):
-            return True
+    Compares the folders and files that were named when reading, not every file
+    in them.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    target_fs, target_path = _qualified(spark, folder)
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(k) for k in range(leaves.size())):
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        if leaf.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            continue
+        roots = leaf.relation().location().rootPaths()
+        for root in (roots.apply(k) for k in range(roots.size())):
+            root_fs, root_path = _qualified(spark, root)
+            if root_fs != target_fs:
+                continue
+            if root_path.startswith(target_path):
+                return True
+            inside = target_path.startswith(root_path)
+            if inside and folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+                return True
     return False
 
 
 def overwrite_parquet(df: DataFrame, target: str) -> None:
     """Replace the Parquet folder ``target`` with ``df``, refusing to destroy its input."""
-    if holds_any(target, df.inputFiles()):
+    if reads_from(df, target):
         raise UnsafeOverwrite(f"{target} holds input files of the data being written")
     df.write.mode("overwrite").parquet(target)
 
@@ -65,7 +80,7 @@ def create_parquet(df: DataFrame, target: str) -> None:
 
 def write_avro(df: DataFrame, target: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Avro files."""
-    if mode == "overwrite" and holds_any(target, df.inputFiles()):
+    if mode == "overwrite" and reads_from(df, target):
         raise UnsafeOverwrite(f"{target} holds input files of the data being written")
     df.write.mode(mode).format(AVRO).save(target)
 

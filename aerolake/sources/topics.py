@@ -45,13 +45,13 @@ class TopicSource:
 
 def kafka_options(
     brokers: str,
-    topics: list[str],
+    topics: list[str] | None,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     group_id: str | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
-    """Options of Spark's Kafka source for a subscription.
+    """Options of Spark's Kafka source for a subscription; no topics means all of them.
 
     Spark's Kafka source keeps offsets in the query checkpoint and never
     commits them to the consumer group, so a group id only names the
@@ -59,7 +59,7 @@ def kafka_options(
     """
     opts = {
         "kafka.bootstrap.servers": brokers,
-        "subscribe": ",".join(topics),
+        **({"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}),
         "startingOffsets": starting_offsets,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
@@ -73,19 +73,19 @@ def kafka_options(
 def read_topic_stream(
     spark: SparkSession,
     source: TopicSource,
-    topics: str | list[str],
+    topics: str | list[str] | None,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     group_id: str | None = None,
     max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame of the messages of ``topics``.
+    """A streaming DataFrame of the messages of ``topics``, or of all topics if None.
 
     ``max_per_trigger`` caps a micro-batch: offsets for Kafka, files for the
     file transport. The file transport has no offsets to start from, so it
     always begins with the first file.
     """
-    names = topic_list(topics)
+    names = None if topics is None else topic_list(topics)
     if source.brokers is not None:
         opts = kafka_options(source.brokers, names, starting_offsets, fail_on_data_loss, group_id, max_per_trigger)
         return spark.readStream.format("kafka").options(**opts, **source.options).load()
@@ -94,7 +94,8 @@ def read_topic_stream(
         reader = reader.option("pathGlobFilter", source.file_glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(source.folder).where(F.col("topic").isin(names))
+    messages = reader.parquet(source.folder)
+    return messages if names is None else messages.where(F.col("topic").isin(names))
 
 
 def read_topic_batch(

@@ -61,7 +61,7 @@ def message_rows(messages: DataFrame) -> DataFrame:
 def land_messages(
     spark: SparkSession,
     source: TopicSource,
-    topics: str | list[str],
+    topics: str | list[str] | None,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,

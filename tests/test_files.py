@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from aerolake.plans import reports, zones
 from aerolake.schemas import AIRPORTS, SchemaMismatch, bind_schema
-from aerolake.sinks.files import UnsafeOverwrite, holds_any, overwrite_parquet, read_raw_lines
+from aerolake.sinks.files import UnsafeOverwrite, overwrite_parquet, read_raw_lines, reads_from
 from aerolake.sources import files
 from tests.conftest import bag
 
@@ -112,11 +112,32 @@ def test_promote_missing_field_leaves_target(spark, sf001, scratch):
     assert spark.read.parquet(target).count() == airports.count()
 
 
-def test_holds_any_compares_normalized_paths():
-    assert holds_any("/data/x", ["file:///data/x/part-0.parquet"])
-    assert holds_any("file:/data/x/", ["file:/data/x/a/b.parquet"])
-    assert not holds_any("/data/x", ["file:///data/xy/part-0.parquet"])
-    assert not holds_any("hdfs://nn/data/x", ["file:///data/x/p.parquet"])
+def test_overwrite_refuses_input_in_a_folder_with_a_space(spark, scratch):
+    target = os.path.join(scratch, "my airports")
+    spark.range(5).write.parquet(f"{target}/a b")
+    df = spark.read.parquet(f"{target}/a b")
+    for folder in (target, f"file:{target}", f"{target}/a b/", f"{target}/x/../a b"):
+        with pytest.raises(UnsafeOverwrite):
+            overwrite_parquet(df.where("id > 1"), folder)
+    assert df.count() == 5
+    overwrite_parquet(df, f"{target}/a")  # a sibling whose name begins alike
+    assert spark.read.parquet(f"{target}/a").count() == 5
+
+
+def test_overwrite_compares_paths_on_the_default_file_system(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.lake.link./data", f"file://{scratch}")
+    conf.set("fs.defaultFS", "viewfs://lake/")
+    try:
+        spark.range(5).write.parquet("viewfs://lake/data/x")
+        df = spark.read.parquet("viewfs://lake/data/x")
+        assert reads_from(df, "/data/x") and reads_from(df, "/data") and not reads_from(df, "/data/y")
+        with pytest.raises(UnsafeOverwrite):
+            overwrite_parquet(df, "/data/x")
+        assert df.count() == 5
+    finally:
+        conf.set("fs.defaultFS", before)
 
 
 def test_create_refuses_existing_target(spark, sf001, scratch):

@@ -72,17 +72,27 @@ CONTROL = "".join(chr(c) for c in range(0x21))
 
 
 def csv_expected(text):
-    """The field rule in plain Python: split outside quotes, strip, unquote enclosed fields."""
-    import re
-
-    parts = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*\Z)', text) if '"' in text else text.split(",")
-    out = []
-    for p in parts:
-        p = p.strip(CONTROL)
-        m = re.match(r'(?s)^"((?:[^"]|"")*)"\Z', p)
-        if m:
-            p = m.group(1).replace('""', '"').strip(CONTROL)
-        out.append(p or None)
+    """The field rule as a scan over the characters of a line."""
+    out, at = [], 0
+    while at <= len(text):
+        quote = at
+        while quote < len(text) and text[quote] in CONTROL:
+            quote += 1
+        end = None
+        if text[quote : quote + 1] == '"':
+            close = quote + 1
+            while close < len(text) and (text[close] != '"' or text[close : close + 2] == '""'):
+                close += 2 if text[close] == '"' else 1
+            after = close + 1
+            while after < len(text) and text[after] in CONTROL:
+                after += 1
+            if close < len(text) and (after == len(text) or text[after] == ","):
+                end, field = after, text[quote + 1 : close].replace('""', '"')
+        if end is None:
+            end = text.find(",", at) if "," in text[at:] else len(text)
+            field = text[at:end]
+        out.append(field.strip(CONTROL) or None)
+        at = end + 1
     return out
 
 
@@ -100,6 +110,11 @@ def csv_expected(text):
         ("single", ["single"]),
         ('""', [None]),
         ('" spaced "', ["spaced"]),
+        ('N3J,5" Air', ["N3J", '5" Air']),
+        ('a,"b,c', ["a", '"b', "c"]),
+        ('"a"b,c', ['"a"b', "c"]),
+        pytest.param('x,"' + "long, " * 30_000 + '"', ["x", ("long, " * 30_000).strip()], id="long"),
+        pytest.param('x,"' + '""' * 20_000 + '"', ["x", '"' * 20_000], id="many doubled quotes"),
     ],
 )
 def test_csv_fields_rules(spark, line, fields):
@@ -119,3 +134,8 @@ def test_csv_fields_read_back_written_records(spark, records):
         lines.append(buf.getvalue())
     got = [r[0] for r in one_column(spark, lines).select(csv_fields("v")).collect()]
     assert got == [[f.strip(CONTROL) or None for f in rec] for rec in records]
+
+
+def test_number_ends_with_the_text(spark):
+    got = [r[0] for r in one_column(spark, ["12\n", "12", " 12 ", "1e3\n"]).select(to_number("v")).collect()]
+    assert got == [None, 12.0, 12.0, None]

@@ -39,7 +39,7 @@ def test_reports_read_only_their_columns(spark, sf001):
 
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     assert "partial_count" in plan(reports.delay_by_origin(spark, sf001))
-    assert "partial_max" in plan(tables.latest_airport_records(spark, sf001))
+    assert "WindowGroupLimit" in plan(tables.latest_airport_records(spark, sf001)).split("Exchange")[-1]
     assert "TakeOrderedAndProject" in plan(reports.most_delayed_origins(spark, sf001))
 
 
@@ -80,7 +80,7 @@ def test_line_parsing_runs_in_the_jvm(spark, sf001):
     assert not any(node in text for node in PYTHON_NODES)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,flights)]" in text
     # Lines without quotes take the plain split; only quoted lines unquote their fields.
-    assert ", ,, -1) ELSE transform(split(" in text
+    assert ", ,, -1) ELSE transform(regexp_extract_all(" in text
 
 
 def test_route_reports_reduce_flights_first(spark, sf001):

@@ -14,14 +14,14 @@ CONTROL = "".join(chr(c) for c in range(0x21))
 FIRST_NAME = {"flights": "year", "airports": "iata", "carriers": "code"}
 
 
-def brute_force(text, table):
+def brute_force(text, table, names=None):
     """(reason, fields) of one line, by the field rule written in plain Python."""
     if text is None:
         return "null", None
     if text.strip(" ") == "":
         return "blank", None
     fields = csv_expected(text)
-    names = [n.lower() for n in LAYOUTS[table].header_names]
+    names = names or [n.lower() for n in LAYOUTS[table].header_names]
     if all(i < len(fields) and (fields[i] or "").lower() == n for i, n in enumerate(names)):
         return "header", fields
     if len(fields) != len(LINE_FIELDS[table]):
@@ -57,7 +57,7 @@ def test_quarantine_reasons_match_brute_force(spark, sf001):
     want = []
     for table in ["flights", "airports", "carriers"]:
         for p, o, text in topic_lines(sf001, table):
-            reason, _ = brute_force(text, table)
+            reason, _ = brute_force(text, table, [FIRST_NAME[table]])
             if reason is not None:
                 want.append((table, p, o, text, reason))
     got = zones.malformed_topic_lines(spark, sf001)
@@ -125,3 +125,10 @@ def test_decompose_twice_replaces_both_zones(spark, sf001, scratch):
     assert second.count() == first
     assert {r["insert_time"] for r in second.collect()} == {"2024-01-02 00:00:00"}
     assert spark.read.parquet(lake.path("quarantine", "airports")).count() == quarantined
+
+
+def test_quarantine_takes_any_line_with_the_first_name_for_a_header(spark):
+    rows = [("carriers", 0, k, text) for k, text in enumerate(["code,Foo", " CODE ", "ZZ", "ZZ,Zed", None, " "])]
+    lines = spark.createDataFrame([*rows, ("airports", 0, 9, "code,Foo")], "topic string, partition int, offset bigint, value string")
+    got = zones.quarantine_lines(lines)
+    assert {r.offset: r.reason for r in got.collect()} == {0: "header", 1: "header", 2: "field_count", 4: "null", 5: "blank", 9: "field_count"}

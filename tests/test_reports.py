@@ -182,9 +182,9 @@ def test_distinct_estimate_large_and_small_groups(spark):
     from aerolake.operators.approx import distinct_estimate
 
     big = spark.range(50_000).select(F.lit("big").alias("g"), (F.col("id") % 40_000).cast("string").alias("v"))
-    small = spark.createDataFrame([("small", "a"), ("small", "a"), ("small", "b"), (None, "x"), ("empty", None)], "g string, v string")
-    got = {r[0]: r[1] for r in distinct_estimate(big.unionByName(small), ["g"], "v", "n", exact_below=1000).collect()}
-    assert got["small"] == 2.0 and got[None] == 1.0 and got["empty"] == 0.0
+    small = spark.createDataFrame([("small", "a"), ("small", "a"), ("small", "b"), (None, "x"), ("empty", None), ("blank", ""), ("blank", "y")], "g string, v string")
+    got = {r[0]: r[1] for r in distinct_estimate(big.unionByName(small), ["g"], "v", "n").collect()}
+    assert got["small"] == 2.0 and got[None] == 1.0 and got["empty"] == 0.0 and got["blank"] == 2.0
     assert abs(got["big"] - 40_000) <= 0.05 * 40_000
 
 

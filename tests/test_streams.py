@@ -283,3 +283,41 @@ def test_landing_with_spark_csv_defaults_trims_spaces(spark, scratch):
     raw, ckpt = os.path.join(scratch, "raw"), os.path.join(scratch, "ckpt")
     run_to_end(landing.land_topic(spark, TopicSource(folder=topic), "carriers", raw, ckpt, trigger=AVAILABLE_NOW, exact=False))
     assert sorted(r["value"] for r in read_raw_lines(spark, raw).collect()) == ["ZZ,Zed Air", "pad"]
+
+
+def test_a_later_batch_without_words_changes_nothing(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    source = TopicSource(folder=topic)
+    out, ck = os.path.join(scratch, "iv"), os.path.join(scratch, "ck")
+    for name, values in (("test", ["a b a"]), ("other", ["x"]), ("test", [None]), ("test", ["b"])):
+        add_messages(spark, topic, name, values)
+        run_to_end(wordcount.count_words_per_interval(spark, source, out, ck, write_lines=True, trigger=AVAILABLE_NOW))
+    assert sorted(r["line"] for r in wordcount.read_interval_lines(spark, out).collect()) == ["(a,2)", "(b,2)"]
+
+
+def test_previews_and_landing_take_every_topic(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    for name in ("flights", "a topic added later"):
+        add_messages(spark, topic, name, ["x"])
+    source = TopicSource(folder=topic)
+    run_to_end(streams.land_all_topics(spark, source, scratch, trigger=AVAILABLE_NOW))
+    landed = spark.read.parquet(f"{scratch}/out")
+    run_to_end(wordcount.preview_batches(spark, source, None, f"{scratch}/shown", f"{scratch}/ck", trigger=AVAILABLE_NOW))
+    shown = spark.read.parquet(f"{scratch}/shown")
+    for found in (landed, shown):
+        assert {r["topic"] for r in found.collect()} == {"flights", "a topic added later"}
+    assert kafka_options("b:9092", None)["subscribePattern"] == ".*"
+
+
+def test_streamed_flights_hold_each_valid_line_once_after_a_restart(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    source = TopicSource(folder=topic)
+    line = lambda k: ",".join(f"v{k}.{i}" for i in range(29))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for start in (0, 10):  # the second run resumes from the checkpoint
+        values = [line(start), "Year" + ",x" * 28, None, "too,short", line(start + 4)]
+        add_messages(spark, topic, "flights", values, start_offset=start)
+        run_to_end(aggregates.stream_flights_to_parquet(spark, source, out, ck, trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(out)
+    want = [(0, k, *line(k).split(",")) for k in (0, 4, 10, 14)]
+    assert bag(got.collect()) == bag(want)
