@@ -57,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     counts = source_mix.copies(docs, word_count(F.col("text"))).where("copies > 0")
     counts = counts.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
     counts = staged(counts, "document_copies")
-    joined = docs.join(counts, docs["doc_id"] == counts["of"])
+    # One row for every document: never a table to send everywhere.
+    joined = docs.join(counts.hint("merge"), docs["doc_id"] == counts["of"])
     times = F.explode(F.array_repeat(F.lit(1), counts["copies"]))
     return joined.select(*[docs[name] for name in docs.columns], times.alias("copy")).drop("copy")
 
