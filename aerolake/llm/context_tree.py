@@ -53,7 +53,7 @@ def _windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each window and each word occurs, piece by piece."""
     for batch in batches:
-        for data, bounds in pieces(batch.column(0), 1 << 22):
+        for data, bounds in pieces(batch.column(0), 1 << 21):
             data, bounds, starts, ends, _ = single_spaced(LOWER[data], bounds)
             found = [
                 np.unique(_windows(data, bounds)[0], return_counts=True),

@@ -153,7 +153,7 @@ def languages(text: Column, model: Broadcast) -> Column:
         known = model.value
         names = pa.array([*known.languages, "und"])
         main, share, span_lang, span_words, spans = [], [], [], [], []
-        for data, bounds in pieces(texts, 1 << 23):
+        for data, bounds in pieces(texts, 1 << 22):
             count = len(bounds) - 1
             cells, begins, scripts, offsets = _features(data, bounds)
             if not known.languages or not len(begins):

@@ -49,7 +49,7 @@ def encoded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def pieces(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pieces(column: pa.Array, size: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``encoded`` in runs of texts of at most ``size`` bytes, or of one longer text.
 
     This bounds the memory that the arrays derived from a batch take.
