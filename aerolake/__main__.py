@@ -15,7 +15,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-MODULES = ("reports", "tables", "messages", "zones", "streams")
+MODULES = ("reports", "tables", "history", "prediction", "messages", "zones", "repairs", "streams")
 
 
 def find_job(name: str):

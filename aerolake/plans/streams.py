@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.text import utf8_text
+from aerolake.plans.reports import load_airports
 from aerolake.sinks.files import read_raw_lines
 from aerolake.sinks.topics import TopicSink, read_published
 from aerolake.sources.topics import TopicSource
 from aerolake.session import work_folder
-from aerolake.streaming import aggregates, landing, transforms, wordcount
+from aerolake.streaming import aggregates, alerts, landing, transforms, wordcount
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
@@ -147,6 +148,16 @@ def streaming_delay_cause_totals(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.read_latest_updates(spark, f"{work}/out", [], cols)
 
 
+def publish_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for flights that left an hour or more late, published to their topic and read back."""
+    work = work_folder(spark, "delay_alerts")
+    sink = TopicSink(folder=f"{work}/topics")
+    run_to_end(alerts.publish_delay_alerts(
+        spark, topic_source(folder), load_airports(spark, folder), sink, f"{work}/checkpoint", trigger=AVAILABLE_NOW
+    ))
+    return alerts.read_delay_alerts(spark, sink)
+
+
 def land_all_topics(spark: SparkSession, source: TopicSource, work: str, max_files: int | None = None, trigger: dict | None = None):
     """Start landing every message of every topic as Parquet rows under ``work``."""
     return landing.land_messages(spark, source, None, f"{work}/out", f"{work}/checkpoint", trigger=trigger, max_per_trigger=max_files)

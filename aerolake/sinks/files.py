@@ -7,6 +7,8 @@ of the DataFrame's own input files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,11 +68,12 @@ def reads_from(df: DataFrame, target: str) -> bool:
     return False
 
 
-def overwrite_parquet(df: DataFrame, target: str) -> None:
+def overwrite_parquet(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet folder ``target`` with ``df``, refusing to destroy its input."""
     if reads_from(df, target):
         raise UnsafeOverwrite(f"{target} holds input files of the data being written")
-    df.write.mode("overwrite").parquet(target)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(target)
 
 
 def create_parquet(df: DataFrame, target: str) -> None:
