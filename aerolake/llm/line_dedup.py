@@ -1,8 +1,9 @@
 """Drop boilerplate lines: those that a large share of a site's pages repeat.
 
-For every site, the pages that hold a line are counted once per page and
-divided by all pages of the site. Lines above the ratio are removed from the
-site's pages and stay in those of other sites.
+For every site, the different pages that hold a line are counted and divided by
+all different pages of the site. Lines above the ratio are removed from the
+site's pages and stay in those of other sites. Copies and near copies of a text
+count as one page, so a text that is copied often does not become boilerplate.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.simhash import near_duplicates
 from aerolake.llm.staging import staged
 
 
@@ -22,23 +24,39 @@ def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
 
+def _held_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
+    """``site``, ``page`` and ``key`` of every line, once for all near copies of a text.
+
+    ``page`` is the hash of one text of the group. A page without lines has a null key.
+    """
+    found = near_duplicates(pages.select(F.xxhash64(text).alias("page"), F.col(text).alias("text")), "page")
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy"), "component_id").distinct()
+    copies = staged(copies, "page_copies")
+    lines = F.filter(F.split(text, "\n", -1), lambda x: ~_is_blank(x))
+    held = pages.select(
+        F.col(site).alias("site"),
+        F.xxhash64(text).alias("page"),
+        F.explode_outer(F.array_distinct(F.transform(lines, _line_key))).alias("key"),
+    ).distinct()
+    held = held.join(copies, held["page"] == copies["copy"], "left")
+    return staged(held.select("site", F.coalesce("component_id", "page").alias("page"), "key").distinct(), "held_lines")
+
+
 def boilerplate(
     pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least_pages: int = 5
 ) -> DataFrame:
     """Per site with any boilerplate: ``site`` and ``line_keys``, an array of long.
 
     A line is boilerplate when more than ``ratio`` of the site's pages and at
-    least ``least_pages`` of them hold it. A site has at most 1 / ratio times
-    as many such lines as its pages have on average, which bounds the array.
-    Pages whose site is null form a site of their own.
+    least ``least_pages`` of them hold it, near copies counted as one page. A
+    site has at most 1 / ratio times as many such lines as its pages have on
+    average, which bounds the array. Pages whose site is null form a site of
+    their own.
     """
-    lines = F.filter(F.split(text, "\n", -1), lambda x: ~_is_blank(x))
-    held = pages.select(
-        F.col(site).alias("site"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("key")
-    )
-    counts = held.groupBy("site", "key").agg(F.count("*").alias("holding"))
+    held = _held_lines(pages, site, text)
+    counts = held.where("key is not null").groupBy("site", "key").agg(F.count("*").alias("holding"))
     counts = counts.where(F.col("holding") >= least_pages)
-    totals = pages.groupBy(F.col(site).alias("of")).agg(F.count("*").alias("all"))
+    totals = held.select(F.col("site").alias("of"), "page").distinct().groupBy("of").agg(F.count("*").alias("all"))
     common = counts.join(totals, F.col("site").eqNullSafe(F.col("of")))
     common = common.where(F.col("holding") > ratio * F.col("all"))
     return common.groupBy("site").agg(F.collect_list("key").alias("line_keys"))
@@ -50,8 +68,7 @@ def drop_boilerplate(
     """The same rows and columns, with boilerplate lines cut from ``text``.
 
     Blank lines and the order of lines stay. A null text stays null, and a
-    text of nothing but boilerplate becomes empty. Repeated rows count as
-    pages of their own.
+    text of nothing but boilerplate becomes empty.
     """
     common = staged(boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
     joined = pages.join(common, pages[site].eqNullSafe(common["site"]), "left")

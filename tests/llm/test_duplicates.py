@@ -103,3 +103,18 @@ def test_lines_above_the_ratio_go_from_their_site_only(spark):
     assert cleaned.columns == table.columns
     assert Counter(map(tuple, cleaned.collect())) == expected
     assert line_dedup.drop_boilerplate(table.limit(0), "site").count() == 0
+
+
+def test_copies_of_a_text_do_not_make_its_lines_boilerplate(spark):
+    draw = random.Random(7)
+    line = lambda: " ".join(f"w{draw.randrange(5000)}" for _ in range(40))
+    pages = [(k, "a", f"menu\n{line()}\n{line()}") for k in range(60)]
+    exact, near = ([line() for _ in range(10)] for _ in range(2))
+    pages += [(100 + k, "a", "\n".join(exact)) for k in range(40)]
+    for k in range(40):  # each with one word changed
+        changed = list(near)
+        changed[k % 10] = changed[k % 10].replace(" ", f" x{k} ", 1)
+        pages.append((200 + k, "a", "\n".join(changed)))
+    table = spark.createDataFrame(pages, "page_id bigint, site string, text string")
+    found = {r.page_id: r.text for r in line_dedup.drop_boilerplate(table, "site").collect()}
+    assert found == {k: text.removeprefix("menu\n") for k, _, text in pages}
