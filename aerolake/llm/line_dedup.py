@@ -4,6 +4,9 @@ For every site, the different pages that hold a line are counted and divided by
 all different pages of the site. Lines above the ratio are removed from the
 site's pages and stay in those of other sites. Copies and near copies of a text
 count as one page, so a text that is copied often does not become boilerplate.
+
+A long line does not recur by chance. Where several different pages hold one, of
+whatever sites, it stays in one of them and goes from the others.
 """
 
 from __future__ import annotations
@@ -14,6 +17,12 @@ from pyspark.sql import functions as F
 from aerolake.llm.simhash import near_duplicates
 from aerolake.llm.staging import staged
 
+#: Share of a site's pages above which a line is boilerplate. Most lines that
+#: recur on a dozen pages are on about 1%, ordinary sentences on less than 0.5%.
+RATIO = 0.005
+#: Words from which a line is long.
+LONG = 10
+
 
 def _line_key(line: Column) -> Column:
     """What identifies a line: its text without surrounding blanks, hashed."""
@@ -25,26 +34,35 @@ def _is_blank(line: Column) -> Column:
 
 
 def _held_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
-    """``site``, ``page`` and ``key`` of every line, once for all near copies of a text.
+    """``site``, ``copy``, ``page``, ``key`` and ``long`` of every line of every text.
 
-    ``page`` is the hash of one text of the group. A page without lines has a null key.
+    ``copy`` is the hash of the text and ``page`` that of one text among its
+    near copies. A text without lines has a null key.
     """
     found = near_duplicates(pages.select(F.xxhash64(text).alias("page"), F.col(text).alias("text")), "page")
-    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("copy"), "component_id").distinct()
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("of"), "component_id").distinct()
     copies = staged(copies, "page_copies")
     lines = F.filter(F.split(text, "\n", -1), lambda x: ~_is_blank(x))
+    is_long = lambda x: F.size(F.split(F.btrim(x, F.lit(" \t\r")), "[ \t]+")) >= LONG
+    found = F.transform(lines, lambda x: F.struct(_line_key(x).alias("key"), is_long(x).alias("long")))
     held = pages.select(
-        F.col(site).alias("site"),
-        F.xxhash64(text).alias("page"),
-        F.explode_outer(F.array_distinct(F.transform(lines, _line_key))).alias("key"),
-    ).distinct()
-    held = held.join(copies, held["page"] == copies["copy"], "left")
-    return staged(held.select("site", F.coalesce("component_id", "page").alias("page"), "key").distinct(), "held_lines")
+        F.col(site).alias("site"), F.xxhash64(text).alias("copy"), F.explode_outer(F.array_distinct(found)).alias("line")
+    )
+    held = held.select("site", "copy", "line.key", "line.long").distinct()
+    held = held.join(copies, held["copy"] == copies["of"], "left")
+    return staged(held.select("site", "copy", F.coalesce("component_id", "copy").alias("page"), "key", "long"), "held_lines")
 
 
-def boilerplate(
-    pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least_pages: int = 5
-) -> DataFrame:
+def _repeated_passages(held: DataFrame, least_pages: int) -> DataFrame:
+    """``copy`` and ``passage_keys``: the long lines that each text leaves to another page."""
+    pages = held.where("long").select("key", "page").distinct()
+    keepers = pages.groupBy(F.col("key").alias("of")).agg(F.min("page").alias("keeper"), F.count("*").alias("holding"))
+    keepers = staged(keepers.where(F.col("holding") >= least_pages).drop("holding"), "repeated_passages")
+    extra = held.where("long").join(keepers, F.col("key") == F.col("of")).where("page != keeper")
+    return extra.groupBy("copy").agg(F.collect_set("key").alias("passage_keys"))
+
+
+def _boilerplate(held: DataFrame, ratio: float, least_pages: int) -> DataFrame:
     """Per site with any boilerplate: ``site`` and ``line_keys``, an array of long.
 
     A line is boilerplate when more than ``ratio`` of the site's pages and at
@@ -53,8 +71,8 @@ def boilerplate(
     average, which bounds the array. Pages whose site is null form a site of
     their own.
     """
-    held = _held_lines(pages, site, text)
-    counts = held.where("key is not null").groupBy("site", "key").agg(F.count("*").alias("holding"))
+    pages = held.where("key is not null").select("site", "key", "page").distinct()
+    counts = pages.groupBy("site", "key").agg(F.count("*").alias("holding"))
     counts = counts.where(F.col("holding") >= least_pages)
     totals = held.select(F.col("site").alias("of"), "page").distinct().groupBy("of").agg(F.count("*").alias("all"))
     common = counts.join(totals, F.col("site").eqNullSafe(F.col("of")))
@@ -63,21 +81,30 @@ def boilerplate(
 
 
 def drop_boilerplate(
-    pages: DataFrame, site: str, text: str = "text", ratio: float = 0.02, least_pages: int = 5
+    pages: DataFrame, site: str, text: str = "text", ratio: float = RATIO, least_pages: int = 5
 ) -> DataFrame:
-    """The same rows and columns, with boilerplate lines cut from ``text``.
+    """The same rows and columns, with boilerplate and repeated long lines cut from ``text``.
 
     Blank lines and the order of lines stay. A null text stays null, and a
-    text of nothing but boilerplate becomes empty.
+    text of nothing but boilerplate becomes empty. A long line that at least
+    ``least_pages`` different pages hold stays in one of them and its near copies,
+    unless it is boilerplate there.
     """
-    common = staged(boilerplate(pages, site, text, ratio, least_pages), "boilerplate")
+    held = _held_lines(pages, site, text)
+    common = staged(_boilerplate(held, ratio, least_pages), "boilerplate")
+    passages = staged(_repeated_passages(held, least_pages), "passages_to_cut")
     joined = pages.join(common, pages[site].eqNullSafe(common["site"]), "left")
+    joined = joined.join(passages, F.xxhash64(pages[text]) == passages["copy"], "left")
+    none = F.array().cast("array<bigint>")
+    site_keys, own_keys = F.coalesce(common["line_keys"], none), F.coalesce(passages["passage_keys"], none)
     kept = F.array_join(
         F.filter(
             F.split(pages[text], "\n", -1),
-            lambda x: _is_blank(x) | ~F.array_contains(common["line_keys"], _line_key(x)),
+            lambda x: _is_blank(x)
+            | ~(F.array_contains(site_keys, _line_key(x)) | F.array_contains(own_keys, _line_key(x))),
         ),
         "\n",
     )
-    cleaned = F.when(common["line_keys"].isNull(), pages[text]).otherwise(kept).alias(text)
+    untouched = common["line_keys"].isNull() & passages["passage_keys"].isNull()
+    cleaned = F.when(untouched, pages[text]).otherwise(kept).alias(text)
     return joined.select(*[cleaned if name == text else pages[name] for name in pages.columns])

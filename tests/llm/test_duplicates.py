@@ -118,3 +118,20 @@ def test_copies_of_a_text_do_not_make_its_lines_boilerplate(spark):
     table = spark.createDataFrame(pages, "page_id bigint, site string, text string")
     found = {r.page_id: r.text for r in line_dedup.drop_boilerplate(table, "site").collect()}
     assert found == {k: text.removeprefix("menu\n") for k, _, text in pages}
+
+
+def test_lines_that_repeat_thinly_are_cut(spark):
+    draw = random.Random(8)
+    line = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    passage, notice = line(60), "All rights reserved."
+    own = {k: line(30) for k in range(700)}
+    # The passage is on one page of each of 7 sites, the notice on 1% of the first site.
+    pages = [(k, "s0" if k < 600 else f"s{k % 7}", own[k]) for k in own]
+    pages = [
+        (k, site, "\n".join([text] + [passage] * (k >= 693) + [notice] * (k < 6))) for k, site, text in pages
+    ]
+    table = spark.createDataFrame(pages, "page_id bigint, site string, text string")
+    found = {r.page_id: r.text for r in line_dedup.drop_boilerplate(table, "site").collect()}
+    holders = [k for k, text in found.items() if passage in text]
+    assert len(holders) == 1 and holders[0] >= 693
+    assert {k: text.removesuffix("\n" + passage) for k, text in found.items()} == own
