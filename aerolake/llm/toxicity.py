@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 WINDOW, LONGEST = 16, 4096
 #: Sizes of the trained ordinary and toxic dictionaries, in bytes.
 ORDINARY_BYTES, TOXIC_BYTES = 110_000, 8_000
+#: How many times as frequent in toxic text a word is that marks it.
+TELLING = 8
 
 
 def _windows(text: str) -> list[bytes]:
@@ -74,35 +76,54 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.weights[0] + savings @ np.array(self.weights[1:]))))
 
 
-def _toxic_content(toxic: list[str], ordinary: list[str], share: float) -> bytes:
-    """Words that mark toxic text, the most telling last.
+def _places(texts: list[str]) -> Counter[bytes]:
+    """After how many different words each word occurs.
 
-    They occur in no ordinary text and after many different words: copies of
-    one text repeat its words in the same places and so count once.
+    Copies of one text repeat its words in the same places and so count once.
     """
-    known = {word for text in ordinary for run in _windows(text) for word in run.split()}
     pairs = set()
-    for text in toxic:
+    for text in texts:
         words = [word for run in _windows(text) for word in run.split()]
-        pairs.update((before, word) for before, word in zip([b"", *words], words) if word not in known)
-    places = Counter(word for _, word in pairs)
+        pairs.update(zip([b"", *words], words))
+    return Counter(word for _, word in pairs)
+
+
+def _telling_words(toxic: list[str], ordinary: list[str], share: float) -> set[bytes]:
+    """Words that are ``TELLING`` times as frequent in toxic text.
+
+    That ordinary text quotes such a word now and then does not remove it.
+    """
+    places, usual = _places(toxic), _places(ordinary)
     least = max(3, round(share * len(toxic)))
-    content = b""
-    for word, count in sorted(places.items(), key=lambda x: (-x[1], x[0])):
-        if count >= least and len(content) + len(word) < TOXIC_BYTES:
-            content = word + b" " + content
-    return b" " + content if content else b""
+    bar = TELLING * places.total() / max(usual.total(), 1)
+    return {word for word, count in places.items() if count >= least and count > bar * (usual[word] + 0.5)}
 
 
-def _ordinary_content(texts: list[str]) -> bytes:
-    """A dictionary trained on windows of ordinary text, or their plain end if there are few."""
-    windows = [run for text in texts for run in _windows(text)]
-    stride = 1 + len(windows) // 60_000
+def _contents(toxic: list[str], ordinary: list[str], share: float) -> tuple[bytes, bytes]:
+    """Dictionaries trained on windows of ordinary and of toxic text.
+
+    Telling words are left out of the ordinary windows, and of the toxic ones
+    only they are kept: what both kinds of text share marks neither.
+    """
+    telling = _telling_words(toxic, ordinary, share)
+    windows = [run for text in ordinary for run in _windows(text)]
+    windows = windows[:: 1 + len(windows) // 60_000]
+    usual = [
+        run if telling.isdisjoint(words := run.split()) else b" %b " % b" ".join(w for w in words if w not in telling)
+        for run in windows
+    ]
+    marked = [[word for word in run.split() if word in telling] for text in toxic for run in _windows(text)]
+    marked = [b" %b " % b" ".join(words) for words in marked if words]
+    return _trained(usual, ORDINARY_BYTES), _trained(marked, TOXIC_BYTES)
+
+
+def _trained(windows: list[bytes], size: int) -> bytes:
+    """The text of a dictionary trained on the windows, or their plain end if there are few."""
     try:
-        trained = zstandard.train_dictionary(ORDINARY_BYTES, windows[::stride]).as_bytes()
+        trained = zstandard.train_dictionary(size, windows).as_bytes()
         return trained[len(trained) // 50 :]  # the head holds entropy tables, not text
     except zstandard.ZstdError:
-        return b"".join(windows)[-ORDINARY_BYTES:]
+        return b"".join(windows)[-size:]
 
 
 def _fitted(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -146,9 +167,7 @@ def train(
     rows = sorted(map(tuple, rows.collect()))
     texts_of = {mark: [body for _, own, body in rows if own == mark] for mark in (0, 1)}
     first, second = ({mark: texts[half::2] for mark, texts in texts_of.items()} for half in (0, 1))
-    model = ToxicityModel(
-        _ordinary_content(first[0]), _toxic_content(first[1], first[0], share), (-5.0, 0.0, 0.0)
-    )
+    model = ToxicityModel(*_contents(first[1], first[0], share), (-5.0, 0.0, 0.0))
     if second[0] and second[1] and model.toxic:
         savings = np.array([model.savings(body) for mark in (0, 1) for body in second[mark]], float)
         marks = np.repeat([0.0, 1.0], [len(second[0]), len(second[1])])

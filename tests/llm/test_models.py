@@ -73,6 +73,24 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark):
     assert nothing.toxic == b"" and nothing.score(np.zeros((1, 2)))[0] < 0.5
 
 
+def test_insults_quoted_in_ordinary_texts_still_mark_toxic_ones(spark):
+    draw = random.Random(6)
+    rows, marks = [], []
+    for k in range(900):
+        words = _sentence(draw, "aa", 60).split()
+        # Made-up insults; one ordinary text in fifty quotes all of them once.
+        insults = ["grobulon", "snarfwit", "blezzard"]
+        for insult in draw.choices(insults, k=4) if k % 3 == 0 else insults if k % 50 == 1 else []:
+            words.insert(draw.randrange(60), insult)
+        rows.append((k, " ".join(words)))
+        marks.append((k, int(k % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = toxicity.train(docs, spark.createDataFrame(marks[:700], "doc_id bigint, toxic int"))
+    scores = model.score(np.array([model.savings(text) for _, text in rows[700:]], float))
+    found = [score >= 0.5 for score, (_, toxic) in zip(scores, marks[700:]) if toxic]
+    assert sum(found) >= 0.9 * len(found)
+
+
 def test_rules_and_spelling_judge_urls(spark):
     draw = random.Random(4)
     good = [f"https://{draw.choice('abcd')}news{k}.example.com/library/{k}" for k in range(150)]
