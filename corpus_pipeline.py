@@ -52,13 +52,15 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of all words.
 
-    Every row is one copy. Documents without an id are left out.
+    Every row is one copy. Documents without an id are told apart by their text.
     """
-    counts = source_mix.copies(docs, word_count(F.col("text"))).where("copies > 0")
+    key = F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(F.lit("no id"), docs["source"], docs["text"]))
+    sized = docs.select(key.alias("doc_id"), "source", "text")
+    counts = source_mix.copies(sized, word_count(F.col("text"))).where("copies > 0")
     counts = counts.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
     counts = staged(counts, "document_copies")
     # One row for every document: never a table to send everywhere.
-    joined = docs.join(counts.hint("merge"), docs["doc_id"] == counts["of"])
+    joined = docs.join(counts.hint("merge"), key == counts["of"])
     times = F.explode(F.array_repeat(F.lit(1), counts["copies"]))
     return joined.select(*[docs[name] for name in docs.columns], times.alias("copy")).drop("copy")
 

@@ -32,4 +32,12 @@ def test_stages_act_and_keep_columns(spark, scratch):
     assert not any("menu" in (r.text or "") for r in left["boilerplate lines"])
     assert ids["near-duplicates"] == clean | {301, 302, None}
     assert ids["benchmark text"] == clean | {302, None}
-    assert ids["source mix"] <= clean | {302} and len(ids["source mix"]) > 50
+    assert ids["source mix"] <= clean | {302, None} and len(ids["source mix"]) > 50
+
+
+def test_documents_without_an_id_are_mixed_like_others(spark, scratch):
+    rows = [(None if k % 2 else k, f"text number {k}", "s0") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    # One source is its own target: every document is taken once.
+    mixed = corpus_pipeline.mix_sources(spark, docs, scratch).collect()
+    assert sorted(r.text for r in mixed) == sorted(text for _, text, _ in rows)
