@@ -6,14 +6,16 @@ Krichevsky-Trofimov estimate. Context-tree weighting mixes the estimates of all
 depths: a context's own block probability is weighed against the product of
 those of its longer contexts. The block probability of Krichevsky and Trofimov
 depends on the counts alone, so Spark sums the counts of a corpus in any order
-and then weighs the tree level by level.
+and then weighs the tree level by level. Every context that occurs is a node.
+
+The tree grows with the corpus, so it is never sent to a task whole. Texts are
+scored in blocks, and each block gets the estimates of its own distinct windows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,17 @@ from aerolake.llm.text_arrays import LOWER, hashes, pieces, single_spaced
 
 #: Bytes of context before each byte.
 DEPTH = 5
-#: Share of all decisions that a context needs to be a node of the tree. No
-#: depth has more than 1 / NODE_SHARE nodes, however large the corpus is.
-NODE_SHARE = 2.5e-7
+#: Texts in a block have row numbers that are equal after this many bits are shifted out.
+BLOCK_BITS = 12
 #: Share of all tokens that makes a word frequent; there are at most its inverse.
 WORD_SHARE = 1e-7
 #: Stands before and after every text; UTF-8 has no such byte.
 _EDGE = 255
 _BYTES, _WORDS, _TEXTS = 0, 1, 2
+_SCORED = {
+    "row": pa.int64(), "n_tokens": pa.int64(), "n_frequent": pa.int64(), "frequent": pa.float64(),
+    "rare": pa.list_(pa.int64()), "score": pa.float64(),
+}
 
 
 def _windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,20 +56,28 @@ def _windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each window and each word occurs, piece by piece."""
+    """How often each window of a block and each word occurs in training, piece by piece.
+
+    Windows of other texts are listed with a count of zero.
+    """
     for batch in batches:
-        for data, bounds in pieces(batch.column(0), 1 << 21):
-            data, bounds, starts, ends, _ = single_spaced(LOWER[data], bounds)
-            found = [
-                np.unique(_windows(data, bounds)[0], return_counts=True),
-                np.unique(hashes(data, starts, ends).view(np.int64), return_counts=True),
-                (np.zeros(1, np.int64), np.array([len(bounds) - 1])),
-            ]
-            for kind, (keys, counts) in zip((_BYTES, _WORDS, _TEXTS), found):
-                kinds = np.full(len(keys), kind, np.int8)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(kinds), pa.array(keys), pa.array(counts)], names=["kind", "key", "n"]
-                )
+        blocks = batch.column("block").to_numpy()
+        trained = batch.column("is_training").to_numpy(zero_copy_only=False)
+        for block, is_trained in sorted(set(zip(blocks.tolist(), trained.tolist()))):
+            chosen = np.flatnonzero((blocks == block) & (trained == is_trained))
+            for data, bounds in pieces(batch.column("text").take(pa.array(chosen)), 1 << 21):
+                data, bounds, starts, ends, _ = single_spaced(LOWER[data], bounds)
+                keys, counts = np.unique(_windows(data, bounds)[0], return_counts=True)
+                found = [(_BYTES, block, keys, counts * int(is_trained))]
+                if is_trained:
+                    words = np.unique(hashes(data, starts, ends).view(np.int64), return_counts=True)
+                    found += [(_WORDS, -1, *words), (_TEXTS, -1, np.zeros(1, np.int64), np.array([len(bounds) - 1]))]
+                for kind, of, keys, counts in found:
+                    kinds, owners = np.full(len(keys), kind, np.int8), np.full(len(keys), of, np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(owners), pa.array(kinds), pa.array(keys), pa.array(counts)],
+                        names=["block", "kind", "key", "n"],
+                    )
 
 
 def _log_gamma(x: Column) -> Column:
@@ -80,11 +93,10 @@ def _block(zeros: Column, ones: Column) -> Column:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def _levels(grams: DataFrame, least: float) -> list[DataFrame]:
-    """Nodes of each depth, shortest contexts first: ``code``, ``own``, ``share``.
+def _decisions(grams: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``code`` and ``bit`` of the eight decisions of every window.
 
-    ``own`` is the estimate for a one, ``share`` its part in the mixture. A
-    code holds the context and, in its last byte, the decisions made so far.
+    A code holds the context and, in its last byte, the decisions made so far.
     """
     symbol = F.col("key").bitwiseAND(F.lit(255))
     steps = [
@@ -94,8 +106,15 @@ def _levels(grams: DataFrame, least: float) -> list[DataFrame]:
         )
         for k in range(8)
     ]
-    rows = grams.select("n", F.inline(F.array(*steps)))
-    level = rows.groupBy("code").agg(
+    return grams.select("key", "n", F.inline(F.array(*steps)))
+
+
+def _levels(grams: DataFrame) -> list[DataFrame]:
+    """Contexts of each depth, shortest first: ``code``, ``seen``, ``own``, ``share``.
+
+    ``own`` is the estimate for a one, ``share`` its part in the mixture.
+    """
+    level = _decisions(grams).groupBy("code").agg(
         F.sum(F.col("n") * (1 - F.col("bit"))).cast("double").alias("zeros"),
         F.sum(F.col("n") * F.col("bit")).cast("double").alias("ones"),
     )
@@ -103,133 +122,86 @@ def _levels(grams: DataFrame, least: float) -> list[DataFrame]:
     levels = []
     for depth in range(DEPTH, -1, -1):
         level = staged(level, "context_nodes")
-        is_node = F.col("zeros") + F.col("ones") >= (least if depth else 0)
-        levels.insert(0, level.where(is_node).select(
+        levels.insert(0, level.select(
             "code",
+            (F.col("zeros") + F.col("ones") > 0).alias("seen"),
             ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("own"),
             F.exp(F.col("block") - F.col("weighed") - math.log(2)).alias("share"),
         ))
         if not depth:
             return levels
-        # Contexts too rare to be nodes stay together as one rest of the shorter one.
         shorter = level.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("code")).agg(
-            F.sum("zeros").alias("zeros"),
-            F.sum("ones").alias("ones"),
-            F.sum(F.when(is_node, F.col("weighed")).otherwise(0.0)).alias("longer"),
-            F.sum(F.when(is_node, 0.0).otherwise(F.col("zeros"))).alias("rest_zeros"),
-            F.sum(F.when(is_node, 0.0).otherwise(F.col("ones"))).alias("rest_ones"),
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighed").alias("split")
         )
-        split = F.col("longer") + _block(F.col("rest_zeros"), F.col("rest_ones"))
-        shorter = shorter.select("code", "zeros", "ones", _block(F.col("zeros"), F.col("ones")).alias("block"), split.alias("split"))
+        shorter = shorter.withColumn("block", _block(F.col("zeros"), F.col("ones")))
         high, low = F.greatest("block", "split"), F.least("block", "split")
         weighed = high + F.log1p(F.exp(low - high)) - math.log(2)
         level = shorter.select("code", "zeros", "ones", "block", weighed.alias("weighed"))
 
 
-def _mixed(levels: list[DataFrame]) -> list[DataFrame]:
-    """``code`` and ``one`` for each depth: the mixture down to that node."""
-    made = []
+def _mixed(levels: list[DataFrame]) -> DataFrame:
+    """``code`` and ``one`` for the longest contexts: the mixture down to the last one seen."""
     above = None
     for depth, level in enumerate(levels):
         if above is None:
-            level = level.select("code", "own", "share", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"))
+            level = level.select("*", F.lit(0.0).alias("sum"), F.lit(1.0).alias("left"), F.lit(0.5).alias("shorter"))
         else:
-            mask = (1 << 8 * depth) - 1
-            level = level.join(above, F.col("code").bitwiseAND(F.lit(mask)) == F.col("of")).select(
-                "code", "own", "share", "sum", "left"
-            )
-        level = staged(level, "context_mixtures")
-        made.append(level.select("code", (F.col("sum") + F.col("left") * F.col("own")).alias("one")))
+            level = level.join(above, F.col("code").bitwiseAND(F.lit((1 << 8 * depth) - 1)) == F.col("of"))
+        one = F.when(F.col("seen"), F.col("sum") + F.col("left") * F.col("own")).otherwise(F.col("shorter"))
+        level = staged(level.select("code", "own", "share", "sum", "left", one.alias("one")), "context_mixtures")
         above = level.select(
             F.col("code").alias("of"),
             (F.col("sum") + F.col("left") * F.col("share") * F.col("own")).alias("sum"),
             (F.col("left") * (1 - F.col("share"))).alias("left"),
+            F.col("one").alias("shorter"),
         )
-    return made
-
-
-@dataclass
-class Model:
-    """What every task needs to score: the tree's nodes and the frequent words."""
-
-    codes: list[np.ndarray]
-    ones: list[np.ndarray]
-    words: np.ndarray
-    word_logs: np.ndarray
-    _seen: list[np.ndarray] = field(default_factory=list)
-
-    def _byte_logs(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each window given the others."""
-        total = np.zeros(len(codes))
-        symbol = codes & 255
-        for k in range(8):
-            node = codes - symbol + (1 << k) + (symbol >> (8 - k))
-            one, left = np.full(len(codes), 0.5), np.arange(len(codes))
-            for depth in range(DEPTH, -1, -1):
-                wanted = node[left] & ((1 << 8 * (depth + 1)) - 1)
-                keys = self.codes[depth]
-                if len(keys) and len(left):
-                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                    hit = keys[at] == wanted
-                    one[left[hit]] = self.ones[depth][at[hit]]
-                    left = left[~hit]
-            bit = (symbol >> (7 - k)) & 1
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
-
-    def byte_logs(self, codes: np.ndarray) -> np.ndarray:
-        """``_byte_logs`` through a table that remembers the windows met lately."""
-        if not self._seen:
-            self._seen = [np.full(1 << 21, -1, np.int64), np.zeros(1 << 21)]
-        keys, logs = self._seen
-        slot = (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
-        slot = slot.view(np.int64)
-        found = logs[slot]
-        missed = np.flatnonzero(keys[slot] != codes)
-        if len(missed):
-            fresh, place = np.unique(codes[missed], return_inverse=True)
-            values = self._byte_logs(fresh)
-            found[missed] = values[place]
-            slots = np.unique(slot[missed], return_index=True)
-            keys[slots[0]], logs[slots[0]] = codes[missed[slots[1]]], found[missed[slots[1]]]
-        return found
-
-
-def _scores(model: Broadcast, end_log: float, text: Column) -> Column:
-    """Per text: tokens, the score, and its words as counts or, if rare, as hashes."""
-
-    @F.arrow_udf("n_tokens bigint, n_frequent bigint, frequent double, rare array<bigint>, score double")
-    def of(texts: pa.Array) -> pa.Array:
+    return level.select("code", "one")
+
+
+def _window_logs(grams: DataFrame) -> DataFrame:
+    """``window`` and ``log``: log10 probability of its last byte given the others."""
+    mixed = _mixed(_levels(grams)).withColumnRenamed("code", "node")
+    steps = _decisions(grams).join(mixed, F.col("code") == F.col("node"))
+    log = F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))
+    return steps.groupBy(F.col("key").alias("window")).agg(F.sum(log).alias("log"))
+
+
+def _scorer(words: Broadcast, end_log: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Per text of a block: tokens, the score, and its words as counts or, if rare, as hashes."""
+
+    def of(texts: pa.Table, windows: pa.Table) -> pa.Table:
+        keys, logs = (windows.column(name).to_numpy() for name in ("key", "log"))
+        order = np.argsort(keys)
+        keys, logs = keys[order], logs[order]
+        frequent, frequent_logs = words.value
         parts = []
-        for data, bounds in pieces(texts):
+        for data, bounds in (piece for chunk in texts.column("text").chunks for piece in pieces(chunk)):
             count = len(bounds) - 1
             data, bounds, starts, ends, offsets = single_spaced(LOWER[data], bounds)
             codes, owner = _windows(data, bounds)
-            score = np.bincount(owner, model.value.byte_logs(codes), count)
+            score = np.bincount(owner, logs[np.searchsorted(keys, codes)], count)
             found = hashes(data, starts, ends).view(np.int64)
             owner = np.repeat(np.arange(count), np.diff(offsets))
-            keys = model.value.words
-            known = np.zeros(len(found), bool)
-            logs = np.zeros(len(found))
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                known = keys[at] == found
-                logs = np.where(known, model.value.word_logs[at], 0.0)
+            known, word_logs = np.zeros(len(found), bool), np.zeros(len(found))
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+                known = frequent[at] == found
+                word_logs = np.where(known, frequent_logs[at], 0.0)
             rare = np.bincount(owner[~known], minlength=count)
             cuts = np.concatenate(([0], np.cumsum(rare))).astype(np.int32)
-            parts.append(pa.StructArray.from_arrays(
-                [
-                    pa.array(np.diff(offsets) + 1),
-                    pa.array(np.bincount(owner[known], minlength=count)),
-                    pa.array(np.bincount(owner, logs, count) + end_log),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(found[~known])),
-                    pa.array(score),
-                ],
-                names=["n_tokens", "n_frequent", "frequent", "rare", "score"],
-            ))
-        return pa.concat_arrays(parts)
+            parts.append(pa.table({
+                "n_tokens": pa.array(np.diff(offsets) + 1),
+                "n_frequent": pa.array(np.bincount(owner[known], minlength=count)),
+                "frequent": pa.array(np.bincount(owner, word_logs, count) + end_log),
+                "rare": pa.ListArray.from_arrays(pa.array(cuts), pa.array(found[~known])),
+                "score": pa.array(score),
+            }))
+        if not parts:
+            return pa.table({name: pa.array([], kind) for name, kind in _SCORED.items()})
+        scored = pa.concat_tables(parts)
+        return scored.add_column(0, "row", texts.column("row"))
 
-    return of(text)
+    return of
 
 
 def _arrays(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -253,34 +225,38 @@ def score_texts(
     Repeated rows are counted and scored one by one.
     """
     context = docs.sparkSession.sparkContext
-    body = F.coalesce(F.col(text), F.lit(""))
-    chosen = docs.where(F.coalesce(is_training, F.lit(False))).select(body.alias("text"))
-    counts = chosen.mapInArrow(_counted, "kind tinyint, key bigint, n bigint")
-    counts = staged(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "corpus_counts")
+    texts_of = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(doc_id).alias("doc_id"),
+        F.coalesce(is_training, F.lit(False)).alias("is_training"),
+        F.coalesce(F.col(text), F.lit("")).alias("text"),
+    )
+    texts_of = staged(texts_of, "texts_to_score")
+    blocks = texts_of.select(F.shiftright("row", BLOCK_BITS).alias("block"), "row", "is_training", "text")
+    counts = blocks.drop("row").mapInArrow(_counted, "block bigint, kind tinyint, key bigint, n bigint")
+    counts = staged(counts.groupBy("block", "kind", "key").agg(F.sum("n").alias("n")), "corpus_counts")
     sums = {row.kind: row for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("keys")).collect()}
     texts = sums[_TEXTS].n if _TEXTS in sums else 0
     tokens = texts + (sums[_WORDS].n if _WORDS in sums else 0)
     kinds = (texts > 0) + (sums[_WORDS].keys if _WORDS in sums else 0)
-    decisions = 8 * (sums[_BYTES].n if _BYTES in sums else 0)
 
-    grams = counts.where(F.col("kind") == _BYTES)
-    tree = [_arrays(level, "code", "one") for level in _mixed(_levels(grams, NODE_SHARE * decisions))]
+    windows = counts.where(F.col("kind") == _BYTES).select("block", "key", "n")
+    grams = staged(windows.groupBy("key").agg(F.sum("n").alias("n")), "windows")
+    logs = staged(_window_logs(grams), "window_logs")
+    logs = windows.join(logs, F.col("key") == F.col("window")).select("block", "key", "log")
     vocabulary = counts.where(F.col("kind") == _WORDS).select(F.col("key").alias("word"), "n")
     is_frequent = F.col("n") >= max(2.0, WORD_SHARE * tokens)
     frequent = vocabulary.where(is_frequent).select("word", F.log10(F.col("n") + 1.0).alias("log"))
-    model = Model([codes for codes, _ in tree], [ones for _, ones in tree], *_arrays(frequent, "word", "log"))
-
-    scored = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.coalesce(is_training, F.lit(False)).alias("is_training"),
-        _scores(context.broadcast(model), math.log10(texts + 1), F.col(text)).alias("found"),
+    scorer = _scorer(context.broadcast(_arrays(frequent, "word", "log")), math.log10(texts + 1))
+    scored = blocks.select("block", "row", "text").groupBy("block").cogroup(logs.groupBy("block")).applyInArrow(
+        scorer, "row bigint, n_tokens bigint, n_frequent bigint, frequent double, rare array<bigint>, score double"
     )
-    scored = staged(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "is_training", "found.*"), "scored_texts")
+    scored = staged(scored, "scored_texts")
     # Rare words are too many to send everywhere: they meet their counts in a join.
     rare = scored.select(F.col("row").alias("of"), F.explode("rare").alias("rare_word"))
     rare = rare.join(vocabulary.where(~is_frequent), F.col("rare_word") == F.col("word"))
     rare = rare.groupBy("of").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("logs"))
-    joined = scored.join(rare, F.col("row") == F.col("of"), "left")
+    joined = scored.join(rare, F.col("row") == F.col("of"), "left").join(texts_of.drop("text"), "row")
     each = math.log10(tokens + kinds + 1)
     known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(texts > 0)
     base = F.col("frequent") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * each

@@ -161,3 +161,10 @@ def test_context_tree_matches_its_definition(spark, monkeypatch):
     expected = math.log10(1 / 14) + math.log10(2 / 14) + math.log10(6 / 14)
     assert math.isclose(found[5].base_score, expected)
     assert context_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_rare_contexts_of_a_large_corpus_have_their_own_estimates(spark):
+    texts = ["ka ro " * 600_000] + ["qabcdx", "rabcdy"] * 4 + ["qabcdx", "qabcdy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") < 9).collect()}
+    assert found[9] > found[10] + 0.5
