@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from aerolake.llm import (
     context_tree,
     decontaminate,
     language_id,
+    lexical_search,
     line_dedup,
+    packing,
     pseudonyms,
+    resampling,
     simhash,
     source_mix,
     top_k_search,
@@ -124,3 +129,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = spark.sparkContext.broadcast(language_id.train(docs.where(~held_out)))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.languages(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    docs = read_table(spark, folder, "documents")
+    return lexical_search.best_documents(docs, read_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = packing.token_pieces(read_table(spark, folder, "documents"), file.read())
+    pieces = pieces.select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return packing.packed(pieces)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to benchmark texts, and the five percent drawn by it."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
