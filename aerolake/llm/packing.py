@@ -11,6 +11,7 @@ emptiest sequence.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from aerolake.llm.text_arrays import encoded
 GROUP, FAN = 1 << 16, 16
 #: Bytes of text whose words are tokenized at once.
 RUN_BYTES = 1 << 23
-#: Words given to the tokenizer in one call.
-CALL = 4096
+#: Words given to the tokenizer in one call, and letters of words whose ids a worker remembers.
+CALL, REMEMBERED = 4096, 1 << 24
 _IDS = np.dtype("<u4")
 
 
@@ -35,7 +36,7 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space.
 
     Such a tokenizer never joins what white space parts, so each different word
-    is encoded once.
+    is encoded once and remembered.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,26 +44,46 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.letters = 0
+        self.known, self.lengths = np.zeros(0, _IDS), np.zeros(0, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        found, lengths = [self.known], [self.lengths]
+        for k in range(0, len(words), CALL):
+            part = words[k : k + CALL]
+            tokens = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            found.append(np.array(tokens.ids, _IDS))
+            lengths.append(np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(part)))
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.letters += sum(map(len, words))
+        self.known, self.lengths = np.concatenate(found), np.concatenate(lengths)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the n + 1 offsets between texts; null is empty."""
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        found, lengths = [np.zeros(0, _IDS)], [np.zeros(0, np.int64)]
-        for k in range(0, len(distinct), CALL):
-            part = distinct[k : k + CALL]
-            tokens = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(tokens.ids, _IDS))
-            lengths.append(np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(part)))
-        ids, lengths = np.concatenate(found), np.concatenate(lengths)
-        code = coded.indices.to_numpy()
-        own = lengths[code]
+        if self.letters > REMEMBERED:
+            self._forget()
+        self._learn([word for word in distinct if word not in self.place])
+        place = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
+        place = place[coded.indices.to_numpy()]
+        own = self.lengths[place]
         ends = np.concatenate(([0], np.cumsum(own)))
-        first = (np.cumsum(lengths) - lengths)[code]
+        first = (np.cumsum(self.lengths) - self.lengths)[place]
         at = np.repeat(first - ends[:-1], own) + np.arange(ends[-1])
         bounds = np.concatenate(([0], np.cumsum(words.value_lengths().to_numpy())))
-        return ids[at], ends[bounds]
+        return self.known[at], ends[bounds]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker."""
+    return WordTokenizer(definition)
 
 
 def _runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -78,7 +99,7 @@ def _runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def _cutter(definition: Broadcast, capacity: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             for low, high in _runs(batch.column(1)):
                 ids, bounds = tokenizer.ids(batch.column(1).slice(low, high - low))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -29,24 +30,21 @@ from aerolake.llm.text_arrays import ALPHANUMERIC, LOWER
 from aerolake.operators.ranking import global_rank
 from aerolake.session import work_folder
 
-#: Words in the longest feature.
-LONGEST = 3
 #: A-Z to a-z, and a blank for every byte that parts words.
 _CLEAN = np.where(ALPHANUMERIC, LOWER, 32).astype(np.uint8).tobytes()
-#: Runs of 1, 2, ... whole words; each text has a blank before its first word.
-_RUNS = [regex.compile(rb"(?<= )[^ ]++" + rb" [^ ]++" * more) for more in range(LONGEST)]
-_matched = itemgetter(0)
+#: From every blank, the next three, two and one whole words; at the end of a text, those left.
+_RUNS = regex.compile(rb" ((([^ ]++)(?: [^ ]++)?+)(?: [^ ]++)?+)")
+_runs_of = itemgetter(1, 2, 3)
 
 
 def text_buckets(text: str | None, buckets: int) -> tuple[int, np.ndarray]:
     """The number of words of a text and the bucket of each of its features."""
     words = (text or "").encode("utf-8", "replace").translate(_CLEAN).split()
-    spaced = b" " + b" ".join(words)
-    sums = [
-        np.fromiter(map(zlib.crc32, map(_matched, runs.finditer(spaced, overlapped=True))), np.uint32)
-        for runs in _RUNS
-    ]
-    return len(words), (np.concatenate(sums) % buckets).astype("<u2")
+    matches = _RUNS.finditer(b" " + b" ".join(words), overlapped=True)
+    sums = np.fromiter(map(zlib.crc32, chain.from_iterable(map(_runs_of, matches))), np.uint32).reshape(-1, 3)
+    # The last words begin no longer runs.
+    found = np.concatenate([sums[:-2, 0], sums[:-1, 1], sums[:, 2]])
+    return len(words), (found % buckets).astype("<u2")
 
 
 def features(text: Column, buckets: int) -> Column:
