@@ -22,6 +22,10 @@ from aerolake.llm.staging import staged
 RATIO = 0.005
 #: Words from which a line is long.
 LONG = 10
+#: Parts into which the holders of one line are spread when its fate is looked up.
+SPREAD = 64
+#: Share of all pages from which a text's copies are cut without a shuffle; there are at most its inverse.
+FREQUENT = 0.001
 
 
 def _line_key(line: Column) -> Column:
@@ -34,10 +38,11 @@ def _is_blank(line: Column) -> Column:
 
 
 def _held_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
-    """``site``, ``copy``, ``page``, ``key`` and ``long`` of every line of every text.
+    """``site``, ``copy``, ``page``, ``key``, ``long`` and ``n`` of every line of every text.
 
-    ``copy`` is the hash of the text and ``page`` that of one text among its
-    near copies. A text without lines has a null key.
+    ``copy`` is the hash of the text, ``page`` that of one text among its near
+    copies, and ``n`` counts the site's pages with this text. A text without lines
+    has a null key.
     """
     found = near_duplicates(pages.select(F.xxhash64(text).alias("page"), F.col(text).alias("text")), "page")
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("of"), "component_id").distinct()
@@ -48,36 +53,47 @@ def _held_lines(pages: DataFrame, site: str, text: str) -> DataFrame:
     held = pages.select(
         F.col(site).alias("site"), F.xxhash64(text).alias("copy"), F.explode_outer(F.array_distinct(found)).alias("line")
     )
-    held = held.select("site", "copy", "line.key", "line.long").distinct()
+    held = held.groupBy("site", "copy", "line.key", "line.long").agg(F.count("*").alias("n"))
     held = held.join(copies, held["copy"] == copies["of"], "left")
-    return staged(held.select("site", "copy", F.coalesce("component_id", "copy").alias("page"), "key", "long"), "held_lines")
+    page = F.coalesce("component_id", "copy").alias("page")
+    return staged(held.select("site", "copy", page, "key", "long", "n"), "held_lines")
 
 
 def _repeated_passages(held: DataFrame, least_pages: int) -> DataFrame:
-    """``copy`` and ``passage_keys``: the long lines that each text leaves to another page."""
+    """``of`` and ``keeper``: each long line on several pages, and the page that keeps it."""
     pages = held.where("long").select("key", "page").distinct()
     keepers = pages.groupBy(F.col("key").alias("of")).agg(F.min("page").alias("keeper"), F.count("*").alias("holding"))
-    keepers = staged(keepers.where(F.col("holding") >= least_pages).drop("holding"), "repeated_passages")
-    extra = held.where("long").join(keepers, F.col("key") == F.col("of")).where("page != keeper")
-    return extra.groupBy("copy").agg(F.collect_set("key").alias("passage_keys"))
+    return keepers.where(F.col("holding") >= least_pages).drop("holding")
 
 
 def _boilerplate(held: DataFrame, ratio: float, least_pages: int) -> DataFrame:
-    """Per site with any boilerplate: ``site`` and ``line_keys``, an array of long.
+    """``on`` and ``of``: the sites and keys of boilerplate lines.
 
     A line is boilerplate when more than ``ratio`` of the site's pages and at
-    least ``least_pages`` of them hold it, near copies counted as one page. A
-    site has at most 1 / ratio times as many such lines as its pages have on
-    average, which bounds the array. Pages whose site is null form a site of
-    their own.
+    least ``least_pages`` of them hold it, near copies counted as one page. Pages
+    whose site is null form a site of their own.
     """
     pages = held.where("key is not null").select("site", "key", "page").distinct()
-    counts = pages.groupBy("site", "key").agg(F.count("*").alias("holding"))
+    counts = pages.groupBy(F.col("site").alias("on"), F.col("key").alias("of")).agg(F.count("*").alias("holding"))
     counts = counts.where(F.col("holding") >= least_pages)
-    totals = held.select(F.col("site").alias("of"), "page").distinct().groupBy("of").agg(F.count("*").alias("all"))
-    common = counts.join(totals, F.col("site").eqNullSafe(F.col("of")))
-    common = common.where(F.col("holding") > ratio * F.col("all"))
-    return common.groupBy("site").agg(F.collect_list("key").alias("line_keys"))
+    totals = held.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("all"))
+    common = counts.join(totals, F.col("on").eqNullSafe(F.col("site")))
+    return common.where(F.col("holding") > ratio * F.col("all")).select("on", "of")
+
+
+def _lines_to_cut(held: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """``on``, ``of``, ``n`` and ``keys``: what each text loses on each site, and how many pages hold it there."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    # A line may be on most pages, so each lookup meets only some of its holders.
+    held = held.where("key is not null").withColumn("own_part", F.pmod("copy", F.lit(SPREAD)))
+    same_line = (F.col("key") == F.col("of")) & (F.col("own_part") == F.col("part"))
+    common = staged(_boilerplate(held, ratio, least_pages), "boilerplate").select("*", parts)
+    passages = staged(_repeated_passages(held, least_pages), "repeated_passages").select("*", parts)
+    cut = held.join(common, same_line & F.col("site").eqNullSafe(F.col("on"))).select("site", "copy", "key", "n")
+    extra = held.where("long").join(passages, same_line & (F.col("page") != F.col("keeper")))
+    cut = cut.union(extra.select("site", "copy", "key", "n"))
+    cut = cut.groupBy(F.col("site").alias("on"), F.col("copy").alias("of"))
+    return staged(cut.agg(F.max("n").alias("n"), F.collect_set("key").alias("keys")), "lines_to_cut")
 
 
 def drop_boilerplate(
@@ -90,21 +106,22 @@ def drop_boilerplate(
     ``least_pages`` different pages hold stays in one of them and its near copies,
     unless it is boilerplate there.
     """
-    held = _held_lines(pages, site, text)
-    common = staged(_boilerplate(held, ratio, least_pages), "boilerplate")
-    passages = staged(_repeated_passages(held, least_pages), "passages_to_cut")
-    joined = pages.join(common, pages[site].eqNullSafe(common["site"]), "left")
-    joined = joined.join(passages, F.xxhash64(pages[text]) == passages["copy"], "left")
-    none = F.array().cast("array<bigint>")
-    site_keys, own_keys = F.coalesce(common["line_keys"], none), F.coalesce(passages["passage_keys"], none)
-    kept = F.array_join(
-        F.filter(
-            F.split(pages[text], "\n", -1),
-            lambda x: _is_blank(x)
-            | ~(F.array_contains(site_keys, _line_key(x)) | F.array_contains(own_keys, _line_key(x))),
-        ),
-        "\n",
+    cuts = _lines_to_cut(_held_lines(pages, site, text), ratio, least_pages)
+    is_frequent = F.col("n") > FREQUENT * pages.count()
+    frequent = F.broadcast(cuts.where(is_frequent)).select(
+        F.col("on").alias("frequent_on"), F.col("of").alias("frequent_of"), F.col("keys").alias("frequent_keys")
     )
-    untouched = common["line_keys"].isNull() & passages["passage_keys"].isNull()
-    cleaned = F.when(untouched, pages[text]).otherwise(kept).alias(text)
-    return joined.select(*[cleaned if name == text else pages[name] for name in pages.columns])
+    rows = pages.select(F.struct(*[pages[name] for name in pages.columns]).alias("page"))
+    own_site, copy = F.col("page")[site], F.xxhash64(F.col("page")[text])
+    rows = rows.join(frequent, own_site.eqNullSafe(F.col("frequent_on")) & (copy == F.col("frequent_of")), "left")
+    # Copies of a frequent text have what they need; they spread over all tasks.
+    known = F.col("frequent_keys").isNotNull()
+    rows = rows.select("page", "frequent_keys", F.when(known, F.monotonically_increasing_id()).otherwise(copy).alias("copy"))
+    others = cuts.where(~is_frequent).hint("shuffle_hash")
+    rows = rows.join(others, own_site.eqNullSafe(F.col("on")) & (F.col("copy") == F.col("of")), "left")
+    keys = F.coalesce("frequent_keys", "keys")
+    kept = F.filter(
+        F.split(F.col("page")[text], "\n", -1), lambda x: _is_blank(x) | ~F.array_contains(keys, _line_key(x))
+    )
+    cleaned = F.when(keys.isNull(), F.col("page")[text]).otherwise(F.array_join(kept, "\n")).alias(text)
+    return rows.select(*[cleaned if name == text else F.col("page")[name].alias(name) for name in pages.columns])

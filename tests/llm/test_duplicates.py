@@ -135,3 +135,36 @@ def test_lines_that_repeat_thinly_are_cut(spark):
     holders = [k for k, text in found.items() if passage in text]
     assert len(holders) == 1 and holders[0] >= 693
     assert {k: text.removesuffix("\n" + passage) for k, text in found.items()} == own
+
+
+@pytest.mark.parametrize("frequent", [0.001, 1.0])
+def test_long_lines_stay_on_one_page(spark, monkeypatch, frequent):
+    """Against a plain statement of the rule; every text is distinct, so each is a page."""
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
+    draw = random.Random(10)
+    line = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    shared = [line(draw.choice([4, 9, 10, 40])) for _ in range(60)]
+    pages = []
+    for k in range(500):
+        lines = [line(12) for _ in range(4)] + draw.sample(shared, draw.randrange(4))
+        draw.shuffle(lines)
+        pages.append((k, draw.choice(["a", "b", None]), "\n".join(lines), "x"))
+    pages += [(1000 + k, "a", pages[7][2], "x") for k in range(30)]
+    holders = defaultdict(set)
+    for _, _, text, _ in pages:
+        for own in text.split("\n"):
+            holders[own].add(text)
+    table = spark.createDataFrame(pages, "page_id bigint, site string, text string, keys string")
+    found = {r.page_id: r for r in line_dedup.drop_boilerplate(table, "site", ratio=1.0).collect()}
+    assert set(found) == {key for key, *_ in pages}
+    keepers = defaultdict(set)
+    for key, site, text, _ in pages:
+        left = found[key].text.split("\n")
+        assert (found[key].site, found[key]["keys"]) == (site, "x")
+        gone = [own for own in text.split("\n") if own not in left]
+        assert left == [own for own in text.split("\n") if own not in gone]
+        assert all(len(own.split()) >= 10 and len(holders[own]) >= 5 for own in gone)
+        for own in left:
+            keepers[own].add(text)
+    repeated = [own for own, texts in holders.items() if len(own.split()) >= 10 and len(texts) >= 5]
+    assert len(repeated) > 10 and all(len(keepers[own]) == 1 for own in repeated)
