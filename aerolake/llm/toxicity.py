@@ -2,14 +2,17 @@
 
 Two Zstandard dictionaries are trained, on ordinary and on toxic text. Every
 window of a text is compressed with either; a window that gets shorter with
-the toxic one holds strings that mark toxic text. The largest savings of a text
-become a probability through a calibration on labelled texts that the
-dictionaries have not seen.
+the toxic one holds strings that mark toxic text. The savings of a text become a
+probability through a calibration on labelled texts that the dictionaries have
+not seen.
+
+Most of any text is ordinary, so the toxic dictionary learns only strings that
+ordinary text makes dear: those whose many occurrences in toxic text would take
+far fewer bits by their frequency there than by that in ordinary text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,15 +20,18 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words in one window, and the bytes at which a longer window is cut.
 WINDOW, LONGEST = 16, 4096
 #: Sizes of the trained ordinary and toxic dictionaries, in bytes.
 ORDINARY_BYTES, TOXIC_BYTES = 110_000, 8_000
-#: How many times as frequent in toxic text a word is that marks it.
-TELLING = 8
+#: Bytes in a string that may mark toxic text, and what it must save over all
+#: toxic windows, in natural units of information.
+STRING, GAIN = 7, 20.0
+#: One in this many texts calibrates; the others make the dictionaries.
+HELD_BACK = 4
 
 
 def _windows(text: str) -> list[bytes]:
@@ -39,11 +45,11 @@ def _windows(text: str) -> list[bytes]:
 
 @dataclass
 class ToxicityModel:
-    """Contents of both dictionaries and the weights of (1, largest, second saving)."""
+    """Contents of both dictionaries and the weights of (1, largest, second, mean saving)."""
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, ...]
 
     def __getstate__(self) -> dict:
         return {name: getattr(self, name) for name in ("ordinary", "toxic", "weights")}
@@ -63,58 +69,90 @@ class ToxicityModel:
             made.append(zstandard.ZstdCompressor(dict_data=known, compression_params=settings))
         return made[0], made[1]
 
-    def savings(self, text: str | None) -> tuple[int, int]:
-        """Bytes that the toxic dictionary saves in the two windows where it saves most."""
-        if not text or not self.toxic:
-            return 0, 0
+    def savings(self, text: str | None) -> tuple[float, float, float]:
+        """Bytes that the toxic dictionary saves in the two windows where it saves most, and in the mean."""
+        runs = _windows(text) if text and self.toxic else []
+        if not runs:
+            return 0.0, 0.0, 0.0
         plain, toxic = (compressor.compress for compressor in self._compressors)
-        best = sorted(len(plain(run)) - len(toxic(run)) for run in _windows(text))[-2:]
-        return max(best[-1], 0) if best else 0, max(best[0], 0) if len(best) > 1 else 0
+        saved = sorted(max(len(plain(run)) - len(toxic(run)), 0) for run in runs)
+        return saved[-1], saved[-2] if len(saved) > 1 else 0, sum(saved) / len(saved)
 
     def score(self, savings: np.ndarray) -> np.ndarray:
         """Probabilities from rows of savings."""
         return 1 / (1 + np.exp(-(self.weights[0] + savings @ np.array(self.weights[1:]))))
 
 
-def _places(texts: list[str]) -> Counter[bytes]:
-    """After how many different words each word occurs.
+def _strings(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every string of ``STRING`` bytes in the windows as a number, and its window."""
+    data = np.frombuffer(b"".join(run + b"\n" for run in windows), np.uint8).astype(np.uint64)
+    owner = np.repeat(np.arange(len(windows)), [len(run) + 1 for run in windows])
+    code = np.zeros(max(len(data) - STRING + 1, 0), np.uint64)
+    for k in range(STRING):
+        code = code << np.uint64(8) | data[k : k + len(code)]
+    return code, owner[: len(code)]
 
-    Copies of one text repeat its words in the same places and so count once.
-    """
-    pairs = set()
-    for text in texts:
-        words = [word for run in _windows(text) for word in run.split()]
-        pairs.update(zip([b"", *words], words))
-    return Counter(word for _, word in pairs)
+
+def _among(code: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which numbers are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(code), bool)
+    return known[np.minimum(np.searchsorted(known, code), len(known) - 1)] == code
+
+
+def _holding(windows: list[bytes], chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different strings, or those of them in ``chosen``, and how many windows hold each."""
+    found = [np.zeros(0, np.uint64)]
+    for k in range(0, len(windows), 4096):  # bounds the memory that all positions take
+        code, owner = _strings(windows[k : k + 4096])
+        if chosen is not None:
+            held = _among(code, chosen)
+            code, owner = code[held], owner[held]
+        order = np.lexsort((owner, code))
+        code, owner = code[order], owner[order]
+        fresh = np.ones(len(code), bool)
+        fresh[1:] = (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])
+        found.append(code[fresh])
+    return np.unique(np.concatenate(found), return_counts=True)
 
 
-def _telling_words(toxic: list[str], ordinary: list[str], share: float) -> set[bytes]:
-    """Words that are ``TELLING`` times as frequent in toxic text.
+def _telling_strings(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
+    """Strings whose code in toxic windows is far shorter by their frequency there, sorted.
 
-    That ordinary text quotes such a word now and then does not remove it.
+    That ordinary text quotes such a string now and then does not remove it.
     """
-    places, usual = _places(toxic), _places(ordinary)
-    least = max(3, round(share * len(toxic)))
-    bar = TELLING * places.total() / max(usual.total(), 1)
-    return {word for word, count in places.items() if count >= least and count > bar * (usual[word] + 0.5)}
+    strings, count = _holding(toxic)
+    strings, count = strings[count > 2], count[count > 2]
+    usual = np.zeros(len(strings))
+    known, held = _holding(ordinary, strings)
+    usual[np.searchsorted(strings, known)] = held
+    expected = (usual + 0.5) * len(toxic) / max(len(ordinary), 1)
+    gain = count * np.log(count / expected) - (count - expected)
+    return strings[(count > expected) & (gain > GAIN)]
 
 
-def _contents(toxic: list[str], ordinary: list[str], share: float) -> tuple[bytes, bytes]:
-    """Dictionaries trained on windows of ordinary and of toxic text.
+def _contents(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """Dictionaries trained on ordinary windows and on the telling strings of toxic ones.
 
-    Telling words are left out of the ordinary windows, and of the toxic ones
-    only they are kept: what both kinds of text share marks neither.
+    A window counts once, however many copies of its text there are. Ordinary
+    windows that hold a telling string are left out.
     """
-    telling = _telling_words(toxic, ordinary, share)
-    windows = [run for text in ordinary for run in _windows(text)]
-    windows = windows[:: 1 + len(windows) // 60_000]
-    usual = [
-        run if telling.isdisjoint(words := run.split()) else b" %b " % b" ".join(w for w in words if w not in telling)
-        for run in windows
-    ]
-    marked = [[word for word in run.split() if word in telling] for text in toxic for run in _windows(text)]
-    marked = [b" %b " % b" ".join(words) for words in marked if words]
-    return _trained(usual, ORDINARY_BYTES), _trained(marked, TOXIC_BYTES)
+    if not toxic:
+        return b"", b""
+    marked, usual = (sorted({run for text in texts for run in _windows(text)}) for texts in (toxic, ordinary))
+    telling = _telling_strings(marked, usual)
+    kept, strings = [], []
+    for k in range(0, len(usual), 4096):
+        part = usual[k : k + 4096]
+        code, owner = _strings(part)
+        quoting = set(owner[_among(code, telling)].tolist())
+        kept += [run for n, run in enumerate(part) if n not in quoting]
+    for run in marked:
+        held = np.flatnonzero(_among(_strings([run])[0], telling))
+        for own in np.split(held, np.flatnonzero(np.diff(held) > STRING) + 1):
+            if len(own):
+                strings.append(run[own[0] : own[-1] + STRING])
+    return _trained(kept, ORDINARY_BYTES), _trained(strings, TOXIC_BYTES)
 
 
 def _trained(windows: list[bytes], size: int) -> bytes:
@@ -126,14 +164,14 @@ def _trained(windows: list[bytes], size: int) -> bytes:
         return b"".join(windows)[-size:]
 
 
-def _fitted(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+def _fitted(rows: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by Newton's method, held finite by a small penalty."""
     x = np.column_stack([np.ones(len(rows)), rows])
-    weights = np.zeros(3)
+    weights = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (toxic - p) - 0.01 * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(weights)), slope)
         weights = weights + np.clip(step, -5, 5)
     return tuple(weights.tolist())
 
@@ -145,29 +183,34 @@ def train(
     text: str = "text",
     toxic: str = "toxic",
     sample: int = 3000,
-    share: float = 0.01,
+    sample_bytes: int = 1 << 25,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose id ``labels`` marks 1 (toxic) or 0.
 
     At most ``sample`` toxic and twice as many ordinary texts are taken, chosen
-    by a hash of the id. Half of them make the dictionaries and half calibrate.
-    ``share`` is the number of places a toxic word needs, per toxic text. An id
-    marked both ways counts as toxic; without any toxic text, none is found.
+    by a hash of the id, and of each kind at most ``sample_bytes``. A text above a
+    hundredth of that is not chosen. An id with several texts gives one of them.
+    Most of the texts make the dictionaries, the others calibrate. An id marked
+    both ways counts as toxic; without any toxic text, none is found.
     """
-    known = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(doc_id).alias("_id"))
-    known = known.agg(F.max(toxic).alias("_toxic")).join(
-        docs.select(F.col(doc_id).alias("_id")).distinct(), "_id", "left_semi"
-    )
+    known = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(doc_id).alias("_id")).agg(F.max(toxic).alias("_toxic"))
+    size = F.octet_length(F.col(text))
+    sizes = docs.where(size <= sample_bytes // 100).groupBy(F.col(doc_id).alias("_id")).agg(F.min(size).alias("_size"))
+    known = known.join(sizes, "_id")
     order = [F.xxhash64("_id"), F.col("_id")]
     chosen = known.where("_toxic = 1").orderBy(*order).limit(sample)
     chosen = chosen.union(known.where("_toxic = 0").orderBy(*order).limit(2 * sample))
-    # At most 3 * sample ids and marks: small enough to send everywhere.
-    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
-    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_doc", "_toxic", "_text")
+    # At most 3 * sample ids, marks and sizes: few enough for one task and to send everywhere.
+    so_far = F.sum("_size").over(Window.partitionBy("_toxic").orderBy(*order))
+    chosen = chosen.withColumn("_so_far", so_far).where(F.col("_so_far") <= sample_bytes)
+    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).where(F.octet_length("_text") == F.col("_size"))
+    rows = rows.groupBy("_doc", "_toxic").agg(F.min("_text").alias("_text"))
     rows = sorted(map(tuple, rows.collect()))
     texts_of = {mark: [body for _, own, body in rows if own == mark] for mark in (0, 1)}
-    first, second = ({mark: texts[half::2] for mark, texts in texts_of.items()} for half in (0, 1))
-    model = ToxicityModel(*_contents(first[1], first[0], share), (-5.0, 0.0, 0.0))
+    first = {mark: [body for k, body in enumerate(texts) if k % HELD_BACK] for mark, texts in texts_of.items()}
+    second = {mark: texts[::HELD_BACK] for mark, texts in texts_of.items()}
+    model = ToxicityModel(*_contents(first[1], first[0]), (-5.0, 0.0, 0.0, 0.0))
     if second[0] and second[1] and model.toxic:
         savings = np.array([model.savings(body) for mark in (0, 1) for body in second[mark]], float)
         marks = np.repeat([0.0, 1.0], [len(second[0]), len(second[1])])
@@ -181,6 +224,6 @@ def toxicity(text: Column, model: Broadcast) -> Column:
     @F.arrow_udf("double")
     def of(texts: pa.Array) -> pa.Array:
         savings = [model.value.savings(text.as_py()) for text in texts]
-        return pa.array(model.value.score(np.array(savings, float).reshape(-1, 2)))
+        return pa.array(model.value.score(np.array(savings, float).reshape(-1, 3)))
 
     return of(text)

@@ -70,7 +70,7 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark):
     assert sum((scores[k] >= 0.5) == (k % 4 == 0) for k in held) >= 0.95 * len(held)
     assert all(0 <= scores[k] < 0.5 for k in (1000, 1001, 1002))
     nothing = toxicity.train(docs, labels.limit(0))
-    assert nothing.toxic == b"" and nothing.score(np.zeros((1, 2)))[0] < 0.5
+    assert nothing.toxic == b"" and nothing.score(np.zeros((1, 3)))[0] < 0.5
 
 
 def test_insults_quoted_in_ordinary_texts_still_mark_toxic_ones(spark):
