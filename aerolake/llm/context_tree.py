@@ -32,7 +32,7 @@ from aerolake.llm.text_arrays import LOWER, hashes, mixed, pieces, single_spaced
 #: Bytes of context before each byte, and of the contexts that are combined across parts.
 DEPTH, TOP = 5, 2
 #: Bytes of text in a block, about, and of text whose distinct windows a part holds.
-BLOCK_BYTES, PART_BYTES = 1 << 26, 1 << 23
+BLOCK_BYTES, PART_BYTES = 1 << 25, 1 << 23
 #: Beyond this many parts, lists of a block's windows become too short; parts grow instead.
 MOST_PARTS = 1 << 14
 #: Stands before and after every text; UTF-8 has no such byte.
@@ -104,7 +104,7 @@ def _counter(parts: int) -> Callable[[pa.Table], pa.Table]:
             trained = chunk.column("is_training").to_numpy(zero_copy_only=False)
             for is_trained in (False, True):
                 texts = chunk.column("text").take(pa.array(np.flatnonzero(trained == is_trained)))
-                for data, bounds in pieces(texts, 1 << 22):
+                for data, bounds in pieces(texts, 1 << 21):
                     data, bounds, starts, ends, _ = single_spaced(LOWER[data], bounds)
                     for kind, keys in (
                         (_BYTES, _windows(data, bounds)[0]), (_WORDS, hashes(data, starts, ends).view(np.int64))
@@ -290,7 +290,7 @@ def _scored(texts: pa.Table, known: pa.Table) -> pa.Table:
     parts = [pa.table({name: pa.array([], kind) for name, kind in _SCORED.items()})]
     for chunk in texts.to_batches():
         done = 0
-        for data, bounds in pieces(chunk.column("text"), 1 << 21):
+        for data, bounds in pieces(chunk.column("text"), 1 << 20):
             count = len(bounds) - 1
             data, bounds, starts, ends, offsets = single_spaced(LOWER[data], bounds)
             codes, owner = _windows(data, bounds)
