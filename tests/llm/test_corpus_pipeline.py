@@ -41,3 +41,19 @@ def test_documents_without_an_id_are_mixed_like_others(spark, scratch):
     # One source is its own target: every document is taken once.
     mixed = corpus_pipeline.mix_sources(spark, docs, scratch).collect()
     assert sorted(r.text for r in mixed) == sorted(text for _, text, _ in rows)
+
+
+def test_rows_are_judged_one_by_one(spark, scratch):
+    draw = random.Random(2)
+    texts = [" ".join(f"w{draw.randrange(9000)}" for _ in range(60)) for _ in range(4)]
+    # Equal rows, an id with two texts, and copies without an id.
+    rows = [(1, texts[0])] * 3 + [(1, texts[1]), (2, texts[2]), (None, texts[2]), (None, texts[3]), (None, texts[3])]
+    rows = [(key, text, "s0", k, k) for k, (key, text) in enumerate(rows)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, copy int, row int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, texts[0]), (1, texts[1]), (2, texts[2]), (0, texts[3])]
+    )
+    mixed = corpus_pipeline.mix_sources(spark, docs, scratch)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect()), key=lambda r: r[3]) == rows
