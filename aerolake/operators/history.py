@@ -33,15 +33,37 @@ def airport_history(airports: DataFrame) -> DataFrame:
     )
 
 
-def aircraft_rotations(flights: DataFrame) -> DataFrame:
-    """Each operated flight beside the one its aircraft flew before.
+def airports_as_of(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each dated flight with the records of its airports that held on its date.
 
-    Flights count once, in their latest version. Left out are those cancelled, without a
-    real tail number or date, or without a scheduled departure of one to four digits. An
-    aircraft flies a few legs a day, which bounds the rows that are sorted together.
+    A record holds from the day it was written until the day of the next one of its
+    code; of one day's records the last counts. These spans never overlap, so a
+    flight meets one record at most, and a record added later changes no earlier
+    flight. Rows that share a uuid are copies and give one row.
+    """
+    dated = flights.select("uuid", flight_date(flights).alias("flight_date"), "Origin", "Dest")
+    joined = dated.where(F.col("flight_date").isNotNull()).dropDuplicates(["uuid"])
+    days = airports.withColumn("_day", F.substring("insert_time", 1, 10).try_cast("date")).where(F.col("_day").isNotNull())
+    spans = latest_per_key(days, ["iata", "_day"])
+    until = F.lead("_day").over(Window.partitionBy("iata").orderBy("_day"))
+    spans = spans.select("iata", "airport", "city", F.col("_day").alias("held_from"), until.alias("held_until"))
+    for end, column in (("origin", "Origin"), ("dest", "Dest")):
+        span = spans.withColumnsRenamed({"airport": f"{end}_airport", "city": f"{end}_city"})
+        held = (F.col("flight_date") >= F.col("held_from")) & (
+            F.col("held_until").isNull() | (F.col("flight_date") < F.col("held_until"))
+        )
+        joined = joined.join(span, (F.col(column) == F.col("iata")) & held, "left").drop("iata", "held_from", "held_until")
+    return joined
+
+
+def operated_flights(flights: DataFrame) -> DataFrame:
+    """Flights that an aircraft can be followed by, once each and in their latest version.
+
+    Left out are those cancelled, without a real tail number or date, or without a
+    scheduled ``departure`` of one to four digits.
     """
     latest = dedupe_flight_records(flights)
-    flown = latest.select(
+    return latest.select(
         "uuid", "TailNum", flight_date(latest).alias("flight_date"), "Origin", "Dest",
         to_number("DepDelay").alias("dep_delay"), to_number("ArrDelay").alias("arr_delay"),
         F.when(F.col("CRSDepTime").rlike(r"^[0-9]{1,4}\z"), F.col("CRSDepTime").try_cast("int")).alias("departure"),
@@ -49,10 +71,17 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
     ).where(
         (F.col("Cancelled") == "0") & ~F.col("TailNum").isin("", "NA", "0")
         & F.col("departure").isNotNull() & F.col("flight_date").isNotNull()
-    )
+    ).drop("Cancelled")
+
+
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Each operated flight beside the one its aircraft flew before.
+
+    An aircraft flies a few legs a day, which bounds the rows that are sorted together.
+    """
     in_order = Window.partitionBy("TailNum").orderBy("flight_date", "departure", "uuid")
     before = F.lag(F.struct("uuid", "flight_date", "Dest", "arr_delay")).over(in_order)
-    return flown.withColumn("before", before).select(
+    return operated_flights(flights).withColumn("before", before).select(
         "uuid", "TailNum", "flight_date", "Origin", "dep_delay",
         F.col("before.uuid").alias("previous_uuid"),
         F.col("before.flight_date").alias("previous_date"),

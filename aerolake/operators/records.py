@@ -39,12 +39,11 @@ class LineLayout:
         return [csv_field(raw_fields, i).alias(name) for i, name in enumerate(self.fields)]
 
 
-# Header rule per table: flights and airports lines are headers when their
-# first field is the first field name; carriers lines when both fields are.
+# A line is a header when its first field is the name of the table's first field.
 LAYOUTS = {
     "flights": LineLayout("flights", tuple(LINE_FIELDS["flights"]), ("Year",)),
     "airports": LineLayout("airports", tuple(LINE_FIELDS["airports"]), ("iata",)),
-    "carriers": LineLayout("carriers", tuple(LINE_FIELDS["carriers"]), ("Code", "Description")),
+    "carriers": LineLayout("carriers", tuple(LINE_FIELDS["carriers"]), ("Code",)),
 }
 
 

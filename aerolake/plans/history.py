@@ -71,6 +71,26 @@ def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return history.aircraft_rotations(load_flights(spark, folder))
 
 
+AIRPORTS_AS_OF_SQL = (
+    "WITH dated AS (SELECT DISTINCT ON (uuid) uuid, flight_date, Origin, Dest FROM "
+    f"(SELECT *, CAST({FLIGHT_DATE_SQL} AS DATE) AS flight_date FROM flights) WHERE flight_date IS NOT NULL), "
+    + ", ".join(
+        f"{end} AS (SELECT f.uuid, a.airport, a.city FROM dated f JOIN airports a ON a.iata = f.{column} "
+        "AND CAST(a.insert_time[:10] AS DATE) <= f.flight_date "
+        "QUALIFY row_number() OVER (PARTITION BY f.uuid ORDER BY a.insert_time DESC, a.uuid DESC) = 1)"
+        for end, column in (("origin", "Origin"), ("dest", "Dest"))
+    )
+    + " SELECT dated.*, origin.airport AS origin_airport, origin.city AS origin_city, "
+    "dest.airport AS dest_airport, dest.city AS dest_city "
+    "FROM dated LEFT JOIN origin USING (uuid) LEFT JOIN dest USING (uuid)"
+)
+
+
+def flights_with_airports_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated flight with the names that its airports had on that day."""
+    return history.airports_as_of(load_flights(spark, folder), load_airports(spark, folder))
+
+
 #: Columns of flights that the mart stores as numbers.
 MART_NUMBERS = [
     "ActualElapsedTime", "CRSElapsedTime", "AirTime", "ArrDelay", "DepDelay", "Distance", "TaxiIn", "TaxiOut",
@@ -97,8 +117,12 @@ def write_flight_mart(
     of like size however many flights it has. Flights without a real date go to ``undated``.
     Returns the mart read back.
     """
+    spark = flights.sparkSession
     latest = dedupe_flight_records(flights)
-    dated = latest.withColumn("flight_date", flight_date(latest))
+    # Both tables below are written from one de-duplication.
+    staged = work_folder(spark, "latest_flights")
+    latest.withColumn("flight_date", flight_date(latest)).write.parquet(staged)
+    dated = spark.read.parquet(staged)
     overwrite_parquet(dated.where("flight_date is null").drop("flight_date"), undated)
     typed = dated.where("flight_date is not null").withColumns({name: to_number(name) for name in MART_NUMBERS})
     names = latest_carrier_records(carriers).select("code", F.col("description").alias("carrier_name"))
@@ -112,7 +136,7 @@ def write_flight_mart(
     parts = {"flight_year": F.year("flight_date"), "flight_month": F.month("flight_date")}
     stored = mart.withColumns(parts).hint("rebalance", *parts)
     overwrite_parquet(stored, target, partition_by=list(parts))
-    return flights.sparkSession.read.schema(stored.schema).parquet(target).select(*mart.columns)
+    return spark.read.schema(stored.schema).parquet(target).select(*mart.columns)
 
 
 def build_flight_mart(spark: SparkSession, folder: str) -> DataFrame:

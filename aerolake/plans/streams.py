@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.functions.text import utf8_text
-from aerolake.plans.reports import load_airports
+from aerolake.operators.history import operated_flights
+from aerolake.operators.latest import FLIGHT_KEY
+from aerolake.plans.history import AIRCRAFT_ROTATIONS_SQL
+from aerolake.plans.reports import load_airports, load_flights
+from aerolake.plans.sql import number
+from aerolake.plans.tables import DEDUPE_FLIGHT_RECORDS_SQL
 from aerolake.sinks.files import read_raw_lines
 from aerolake.sinks.topics import TopicSink, read_published
 from aerolake.sources.topics import TopicSource
-from aerolake.session import work_folder
-from aerolake.streaming import aggregates, alerts, landing, transforms, wordcount
+from aerolake.session import table_path, work_folder
+from aerolake.streaming import aggregates, alerts, flights, landing, transforms, wordcount
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
@@ -158,6 +163,51 @@ def publish_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.read_delay_alerts(spark, sink)
 
 
+PAIR_FLIGHT_CORRECTIONS_SQL = (
+    "WITH sent AS (SELECT DISTINCT ON (uuid) *, CAST(insert_time AS TIMESTAMP) AS at FROM flights) "
+    "SELECT a.uuid, b.uuid AS resent_uuid, "
+    + ", ".join(
+        f"{number(f'{side}.{column}')} AS {prefix}{name}"
+        for column, name in (("DepDelay", "dep_delay"), ("ArrDelay", "arr_delay")) for side, prefix in (("a", ""), ("b", "resent_"))
+    )
+    + " FROM sent a JOIN sent b ON b.at > a.at AND b.at <= a.at + INTERVAL 720 HOURS AND "
+    + " AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in FLIGHT_KEY)
+)
+
+
+def pair_flight_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight records read as a stream, each with its versions sent again within 30 days."""
+    # Streams take a folder or a pattern, and the table may be a single file.
+    work, path = work_folder(spark, "flight_corrections"), table_path(folder, "{flights}")
+    schema = load_flights(spark, folder).schema
+    first, second = (spark.readStream.schema(schema).parquet(path) for _ in range(2))
+    pairs = flights.pair_corrections(first, second)
+    run_to_end(flights.append_rows(pairs, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.schema(pairs.schema).parquet(f"{work}/out")
+
+
+AIRCRAFT_ALERTS_SQL = (
+    "WITH legs AS (SELECT r.*, f.Dest, lead(r.flight_date) OVER (PARTITION BY r.TailNum "
+    "ORDER BY r.flight_date, CAST(f.CRSDepTime AS INTEGER), r.uuid) AS next_date "
+    f"FROM ({AIRCRAFT_ROTATIONS_SQL}) r JOIN ({DEDUPE_FLIGHT_RECORDS_SQL}) f USING (uuid)) "
+    "SELECT uuid, 'broken' AS alert, TailNum, previous_dest AS airport, flight_date AS alert_date "
+    "FROM legs WHERE previous_dest <> Origin UNION ALL "
+    "SELECT uuid, 'overdue', TailNum, Dest, flight_date + 31 FROM legs "
+    "WHERE coalesce(next_date - flight_date > 30, true) AND flight_date + 31 <= (SELECT max(flight_date) FROM legs)"
+)
+
+
+def aircraft_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for broken chains and overdue flights, following each aircraft through a stream of its flights."""
+    work = work_folder(spark, "aircraft_alerts")
+    flown = operated_flights(load_flights(spark, folder))
+    flown.write.parquet(f"{work}/flown")
+    stream = spark.readStream.schema(flown.schema).parquet(f"{work}/flown")
+    found = flights.aircraft_alerts(stream)
+    run_to_end(flights.append_rows(found, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.schema(found.schema).parquet(f"{work}/out")
+
+
 def land_all_topics(spark: SparkSession, source: TopicSource, work: str, max_files: int | None = None, trigger: dict | None = None):
     """Start landing every message of every topic as Parquet rows under ``work``."""
     return landing.land_messages(spark, source, None, f"{work}/out", f"{work}/checkpoint", trigger=trigger, max_per_trigger=max_files)

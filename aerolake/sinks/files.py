@@ -20,6 +20,8 @@ RAW_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A quoted field may hold line breaks, so one task reads a file whole; this bounds its size.
+    "maxRecordsPerFile": "500000",
 }
 RAW_READ_OPTIONS = {
     "multiLine": "true",

@@ -66,28 +66,32 @@ def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType, se
     return spark.read.schema(schema).option("header", False).option("sep", sep).csv(path)
 
 
+def _first_line(spark: SparkSession, path) -> str | None:
+    """The first line of a text file; no more than a buffer of it is read."""
+    hadoop, java = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jvm.java
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        text = codec.createInputStream(stream) if codec else stream
+        return java.io.BufferedReader(java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def csv_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The header line of every CSV file in a folder, grouped: header -> files.
 
-    One distributed pass: among the lines of each file's first split, the
-    one with the smallest row id is the file's first line. The result has one
-    entry per file, like the file listing Spark itself keeps on the driver.
+    The driver reads the first line of each file that Spark lists, and nothing
+    else. Empty files have no header.
     """
-    first = (
-        spark.read.text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("rid"),
-            "value",
-        )
-        .where(F.col("start") == 0)
-        .groupBy("file")
-        .agg(F.min_by("value", "rid").alias("header"))
-    )
+    jvm = spark.sparkContext._jvm
     groups: dict[str, list[str]] = {}
-    for row in first.collect():
-        groups.setdefault(row["header"], []).append(row["file"])
+    for uri in sorted(spark.read.text(path).inputFiles()):
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        header = _first_line(spark, file)
+        if header is not None:
+            groups.setdefault(header, []).append(file.toString())
     return groups
 
 

@@ -5,8 +5,8 @@ but one document of every group of near-duplicates, then documents that quote
 benchmark items. The rest is mixed so that sources reach their target weights.
 
 Each stage takes (spark, docs, folder), where ``folder`` holds the tables that
-the documents belong to, and returns a DataFrame. Extra columns pass through. A
-stage that decides by ``doc_id`` decides alike for rows that share one.
+the documents belong to, and returns a DataFrame. Extra columns pass through. Rows
+are judged one by one, also where they repeat an id or have none.
 """
 
 from __future__ import annotations
@@ -31,15 +31,29 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return line_dedup.drop_boilerplate(docs, "source")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row``, a number of its own for every row, and the row itself as ``doc``."""
+    doc = F.struct(*[docs[name] for name in docs.columns]).alias("doc")
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered_documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group.
+    """Keep one document of every near-duplicate group: the smallest id, or the first row if ids are equal.
 
-    Documents without an id are kept.
+    A document without an id stays only where none of its group has one.
     """
-    groups = simhash.near_duplicates(docs)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("extra_id"))
-    extra = staged(extra.distinct(), "near_duplicates")
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    docs = _numbered(docs)
+    groups = simhash.near_duplicates(docs.select("row", "doc.text"), "row")
+    groups = groups.select(F.col("doc_id").alias("member"), "component_id")
+    # Only groups of several rows are looked at further.
+    several = groups.groupBy(F.col("component_id").alias("group")).agg(F.count("*").alias("n")).where("n > 1")
+    members = groups.join(several, F.col("component_id") == F.col("group")).select("group", "member")
+    ids = docs.select("row", F.col("doc.doc_id").alias("doc_id"))
+    members = staged(members.join(ids, F.col("member") == F.col("row")).drop("row"), "near_duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "member")
+    keepers = members.groupBy("group").agg(F.min_by("member", order).alias("keeper"))
+    extra = members.join(keepers, "group").where("member != keeper").select("member")
+    return docs.join(extra, F.col("row") == F.col("member"), "left_anti").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,17 +66,15 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of all words.
 
-    Every row is one copy. Documents without an id are told apart by their text.
+    Every row is one copy.
     """
-    key = F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(F.lit("no id"), docs["source"], docs["text"]))
-    sized = docs.select(key.alias("doc_id"), "source", "text")
-    counts = source_mix.copies(sized, word_count(F.col("text"))).where("copies > 0")
-    counts = counts.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
-    counts = staged(counts, "document_copies")
+    docs = _numbered(docs)
+    sized = docs.select("row", "doc.source", "doc.text")
+    counts = source_mix.copies(sized, word_count(F.col("text")), doc_id="row").where("copies > 0")
+    counts = staged(counts.select(F.col("doc_id").alias("of"), F.col("copies").cast("int").alias("copies")), "document_copies")
     # One row for every document: never a table to send everywhere.
-    joined = docs.join(counts.hint("merge"), key == counts["of"])
-    times = F.explode(F.array_repeat(F.lit(1), counts["copies"]))
-    return joined.select(*[docs[name] for name in docs.columns], times.alias("copy")).drop("copy")
+    joined = docs.join(counts.hint("merge"), F.col("row") == F.col("of"))
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 STAGES = [

@@ -68,10 +68,10 @@ def test_quarantine_reasons_match_brute_force(spark, sf001):
 
 def test_reason_order_on_odd_lines(spark):
     # Made-up lines covering every reason.
-    rows = [(None,), ("",), ("   ",), ("Code,Description",), ('"code","DESCRIPTION"',), ("a,b,c",), ("a",), ("ZZ,Zed Air",)]
+    rows = [(None,), ("",), ("   ",), ("Code,Description",), ('"code","DESCRIPTION"',), ("a,b,c",), ("code,Foo",), ("ZZ,Zed Air",)]
     df = spark.createDataFrame(rows, "value string")
     got = [r["reason"] for r in parse_lines(df, LAYOUTS["carriers"]).collect()]
-    assert got == ["null", "blank", "blank", "header", "header", "field_count", "field_count", None]
+    assert got == ["null", "blank", "blank", "header", "header", "field_count", "header", None]
 
 
 def test_audit_fields_default_to_run_start_and_fresh_uuids(spark):

@@ -74,14 +74,14 @@ def test_word_counts_per_interval_and_running(spark, scratch):
 
 def test_interval_spanning_batches_gets_one_line_per_word(spark, scratch):
     topic = os.path.join(scratch, "topic")
-    add_messages(spark, topic, "test", ["x y"], second=0)
+    add_messages(spark, topic, "test", ["x y a\nb"], second=0)
     add_messages(spark, topic, "test", ["x"], start_offset=1, second=0)
     source = TopicSource(folder=topic)
     out = os.path.join(scratch, "iv")
     run_to_end(wordcount.count_words_per_interval(
         spark, source, out, os.path.join(scratch, "ck"), write_lines=True, trigger=AVAILABLE_NOW, max_per_trigger=1
     ))
-    assert sorted(r["line"] for r in wordcount.read_interval_lines(spark, out).collect()) == ["(x,2)", "(y,1)"]
+    assert sorted(r["line"] for r in wordcount.read_interval_lines(spark, out).collect()) == ["(a\nb,1)", "(x,2)", "(y,1)"]
 
 
 def test_landing_keeps_values_and_resumes(spark, scratch):
