@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from aerolake.streaming.runner import with_trigger
 _ALERT = "uuid string, alert string, TailNum string, airport string, alert_date date"
 _STATE = "uuid string, day long, Dest string, reported boolean"
 _DAY_MS = 86_400_000
+_EPOCH = date(1970, 1, 1).toordinal()
 
 
 def _versions(records: DataFrame, prefix: str) -> DataFrame:
@@ -52,36 +54,29 @@ def pair_corrections(records: DataFrame, again: DataFrame, days: int = 30) -> Da
 def _follower(days: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Alerts of one aircraft; its state is the last flight, and whether that was reported as overdue."""
 
-    def alerts(rows: pd.DataFrame, kind: str, tail: str, airport: str, day: pd.Series) -> pd.DataFrame:
-        dates = pd.to_datetime(day, unit="D").dt.date
-        return pd.DataFrame({"uuid": rows["uuid"], "alert": kind, "TailNum": tail, "airport": rows[airport], "alert_date": dates})
-
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        columns = ["uuid", "day", "Dest", "reported"]
-        known = pd.DataFrame([state.get] if state.exists else [], columns=columns)
-        if state.hasTimedOut:
-            yield alerts(known, "overdue", key[0], "Dest", known["day"] + days + 1)
-            state.update((*state.get[:3], True))
-            return
-        new = pd.concat(batches).sort_values(["day", "departure", "uuid"]).assign(reported=False)
-        legs = pd.concat([known, new]) if len(known) else new
-        legs = legs.reset_index(drop=True)
-        legs["before"] = legs["Dest"].shift()
-        is_broken = legs["before"].notna() & legs["Origin"].notna() & (legs["before"] != legs["Origin"])
-        is_broken &= legs.index >= len(known)
-        yield alerts(legs[is_broken], "broken", key[0], "before", legs["day"][is_broken])
-        # The next flight shows by its own date that this one stood too long.
-        stood = (legs["day"].shift(-1) - legs["day"] > days) & ~legs["reported"].astype(bool)
-        yield alerts(legs[stood], "overdue", key[0], "Dest", legs["day"][stood] + days + 1)
-        last = legs.iloc[-1]
-        due = (int(last["day"]) + days + 1) * _DAY_MS
-        is_due = due <= state.getCurrentWatermarkMs() and not last["reported"]
-        if is_due:
-            yield alerts(legs[-1:], "overdue", key[0], "Dest", legs["day"][-1:] + days + 1)
-        state.update((last["uuid"], int(last["day"]), last["Dest"], bool(last["reported"] or is_due)))
-        if due > state.getCurrentWatermarkMs():
+        uuid, day, dest, is_reported = state.get if state.exists else (None, None, None, False)
+        now = state.getCurrentWatermarkMs()
+        found = []
+        legs = [leg for batch in batches for leg in zip(*(batch[name] for name in ("day", "departure", "uuid", "Origin", "Dest")))]
+        for next_day, _, next_uuid, origin, next_dest in sorted(legs, key=lambda leg: leg[:3]):
+            if day is not None and next_day - day > days and not is_reported:
+                found.append((uuid, "overdue", dest, day + days + 1))
+            if dest is not None and origin is not None and dest != origin:
+                found.append((next_uuid, "broken", dest, next_day))
+            uuid, day, dest, is_reported = next_uuid, int(next_day), next_dest, False
+        due = (day + days + 1) * _DAY_MS
+        if now >= due and not is_reported:
+            found.append((uuid, "overdue", dest, day + days + 1))
+            is_reported = True
+        state.update((uuid, day, dest, is_reported))
+        if now < due:
             # Goes off once any aircraft has flown on the day the next flight is overdue.
             state.setTimeoutTimestamp(due - 1)
+        if found:
+            uuids, kinds, airports, dates = zip(*found)
+            dates = [date.fromordinal(_EPOCH + int(x)) for x in dates]
+            yield pd.DataFrame({"uuid": uuids, "alert": kinds, "TailNum": key[0], "airport": airports, "alert_date": dates})
 
     return follow
 
