@@ -53,7 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "member")
     keepers = members.groupBy("group").agg(F.min_by("member", order).alias("keeper"))
     extra = members.join(keepers, "group").where("member != keeper").select("member")
-    return docs.join(extra, F.col("row") == F.col("member"), "left_anti").select("doc.*")
+    # The same join at every size: extra documents grow with the input.
+    return docs.join(extra.hint("shuffle_hash"), F.col("row") == F.col("member"), "left_anti").select("doc.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
