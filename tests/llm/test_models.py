@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.llm import context_tree, language_id, toxicity, url_filter
+from aerolake.llm.queries import toxicity_scores
 
 SYLLABLES = {"aa": "ka ro mi tu ne".split(), "bb": "schü ber gen ei lich".split(), "cc": "да не ко ла ми".split()}
 
@@ -73,6 +75,15 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark):
     assert nothing.toxic == b"" and nothing.score(np.zeros((1, 3)))[0] < 0.5
 
 
+def test_held_out_labels_are_mostly_met(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    held_out = toxicity_scores(spark, folder).where("held_out")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
+    rows = held_out.join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()
+    shares = {row.toxic: row.share for row in rows}
+    assert shares[1] >= 0.7 and shares[0] <= 0.015
+
+
 def test_insults_quoted_in_ordinary_texts_still_mark_toxic_ones(spark):
     draw = random.Random(6)
     rows, marks = [], []
