@@ -73,8 +73,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     sized = docs.select("row", "doc.source", "doc.text")
     counts = source_mix.copies(sized, word_count(F.col("text")), doc_id="row").where("copies > 0")
     counts = staged(counts.select(F.col("doc_id").alias("of"), F.col("copies").cast("int").alias("copies")), "document_copies")
-    # One row for every document: never a table to send everywhere.
-    joined = docs.join(counts.hint("merge"), F.col("row") == F.col("of"))
+    # One row for every document: never a table to send everywhere. Only the counts are
+    # held in memory; whole texts would be spilled if they had to be sorted.
+    joined = docs.join(counts.hint("shuffle_hash"), F.col("row") == F.col("of"))
     return joined.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")
 
 
