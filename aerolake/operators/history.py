@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from aerolake.functions.numbers import to_number
 from aerolake.operators.delays import flight_date
 from aerolake.operators.latest import dedupe_flight_records, latest_per_key
 
+#: What a delay is blamed on; of equal delays the first counts.
+DELAY_CAUSES = ["CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
+
 AIRPORT_ATTRIBUTES = ["airport", "city", "state", "country", "lat", "longt"]
 
 
@@ -56,18 +61,18 @@ def airports_as_of(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return joined
 
 
-def operated_flights(flights: DataFrame) -> DataFrame:
+def operated_flights(flights: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
     """Flights that an aircraft can be followed by, once each and in their latest version.
 
     Left out are those cancelled, without a real tail number or date, or without a
-    scheduled ``departure`` of one to four digits.
+    scheduled ``departure`` of one to four digits. Columns named in ``numbers`` are added as numbers.
     """
     latest = dedupe_flight_records(flights)
     return latest.select(
         "uuid", "TailNum", flight_date(latest).alias("flight_date"), "Origin", "Dest",
         to_number("DepDelay").alias("dep_delay"), to_number("ArrDelay").alias("arr_delay"),
         F.when(F.col("CRSDepTime").rlike(r"^[0-9]{1,4}\z"), F.col("CRSDepTime").try_cast("int")).alias("departure"),
-        "Cancelled",
+        "Cancelled", *[to_number(name).alias(name) for name in numbers],
     ).where(
         (F.col("Cancelled") == "0") & ~F.col("TailNum").isin("", "NA", "0")
         & F.col("departure").isNotNull() & F.col("flight_date").isNotNull()
@@ -88,3 +93,27 @@ def aircraft_rotations(flights: DataFrame) -> DataFrame:
         F.col("before.Dest").alias("previous_dest"),
         F.col("before.arr_delay").alias("previous_arr_delay"),
     )
+
+
+def late_aircraft_roots(flights: DataFrame) -> DataFrame:
+    """Each flight that was late because its aircraft was, with the flight where that began.
+
+    A flight inherits its delay when it blames a late aircraft and the aircraft's flight
+    before it was delayed for any cause. The root is the last flight before it that
+    inherits nothing, ``legs`` flights back, so one sweep per aircraft finds all roots.
+    """
+    in_order = Window.partitionBy("TailNum").orderBy("flight_date", "departure", "uuid")
+    worst = F.greatest(*DELAY_CAUSES)
+    cause = F.coalesce(*[F.when(F.col(name) == worst, F.lit(name)) for name in DELAY_CAUSES])
+    legs = operated_flights(flights, DELAY_CAUSES).select(
+        "uuid", "TailNum", "flight_date", "departure", "Origin", F.col("LateAircraftDelay").alias("late_minutes"),
+        cause.alias("cause"), F.row_number().over(in_order).alias("place"),
+        F.coalesce((F.col("LateAircraftDelay") > 0) & (F.lag(worst).over(in_order) > 0), F.lit(False)).alias("inherits"),
+    )
+    start = F.when(~F.col("inherits"), F.struct("uuid", "Origin", "cause", "place"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    traced = legs.withColumn("root", F.last(start, ignorenulls=True).over(so_far)).where("inherits")
+    return traced.select(
+        "uuid", F.col("root.uuid").alias("root_uuid"), F.col("root.Origin").alias("root_origin"),
+        (F.col("place") - F.col("root.place")).alias("legs"), "late_minutes", F.col("root.cause").alias("root_cause"),
+    )

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.numbers import to_number
-from aerolake.operators import history, quality
+from aerolake.operators import history, network, quality
+from aerolake.operators.changes import table_changes
 from aerolake.operators.delays import flight_date
-from aerolake.operators.latest import dedupe_flight_records, latest_airport_records, latest_carrier_records
+from aerolake.operators.latest import FLIGHT_KEY, dedupe_flight_records, latest_airport_records, latest_carrier_records
 from aerolake.plans.messages import topic_messages
 from aerolake.plans.reports import load_airports, load_carriers, load_flights
 from aerolake.plans.sql import FLIGHT_DATE_SQL, LATEST_AIRPORTS_SQL, LATEST_CARRIERS_SQL, number
 from aerolake.plans.tables import DEDUPE_FLIGHT_RECORDS_SQL
 from aerolake.session import work_folder
-from aerolake.sinks.files import overwrite_parquet
+from aerolake.sinks.files import create_parquet, overwrite_parquet
 
 
 def flight_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,32 @@ def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return history.aircraft_rotations(load_flights(spark, folder))
 
 
+LATE_AIRCRAFT_ROOTS_SQL = (
+    "WITH RECURSIVE legs AS MATERIALIZED (SELECT r.uuid, r.previous_uuid, f.Origin, "
+    + ", ".join(f"{number('f.' + name)} AS {name}" for name in history.DELAY_CAUSES)
+    + f" FROM ({AIRCRAFT_ROTATIONS_SQL}) r JOIN ({DEDUPE_FLIGHT_RECORDS_SQL}) f USING (uuid)), "
+    f"worst AS MATERIALIZED (SELECT *, greatest({', '.join(history.DELAY_CAUSES)}) AS most FROM legs), "
+    "inherits AS MATERIALIZED (SELECT a.uuid, a.previous_uuid, a.LateAircraftDelay AS late_minutes "
+    "FROM worst a JOIN worst b ON b.uuid = a.previous_uuid WHERE a.LateAircraftDelay > 0 AND b.most > 0), "
+    "back AS (SELECT uuid, previous_uuid AS root_uuid, 1 AS legs, late_minutes FROM inherits UNION ALL "
+    "SELECT back.uuid, i.previous_uuid, legs + 1, back.late_minutes FROM back JOIN inherits i ON i.uuid = back.root_uuid) "
+    "SELECT back.uuid, root_uuid, w.Origin AS root_origin, legs, late_minutes, CASE most "
+    + " ".join(f"WHEN {name} THEN '{name}'" for name in history.DELAY_CAUSES)
+    + " END AS root_cause FROM back JOIN worst w ON w.uuid = root_uuid "
+    "WHERE root_uuid NOT IN (SELECT uuid FROM inherits)"
+)
+
+
+def trace_late_aircraft_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Delays blamed on a late aircraft, each with the flight and the cause that began them."""
+    return history.late_aircraft_roots(load_flights(spark, folder))
+
+
+def airport_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each airport is in the network of flights."""
+    return network.airport_importance(load_flights(spark, folder), work_folder(spark, "airport_importance"))
+
+
 AIRPORTS_AS_OF_SQL = (
     "WITH dated AS (SELECT DISTINCT ON (uuid) uuid, flight_date, Origin, Dest FROM "
     f"(SELECT *, CAST({FLIGHT_DATE_SQL} AS DATE) AS flight_date FROM flights) WHERE flight_date IS NOT NULL), "
@@ -144,3 +171,17 @@ def build_flight_mart(spark: SparkSession, folder: str) -> DataFrame:
     work = work_folder(spark, "flight_mart")
     tables = load_flights(spark, folder), load_airports(spark, folder), load_carriers(spark, folder)
     return write_flight_mart(*tables, f"{work}/modelled/flight_mart", f"{work}/quarantine/flight_mart")
+
+
+def write_flight_changes(old: DataFrame, new: DataFrame, target: str) -> DataFrame:
+    """Write what changed between two builds of the flights to the new folder ``target``.
+
+    Each row of the table holds the flight's old and new values, so that
+    ``operators.changes.apply_changes`` brings a copy of the old build up to date.
+    Returns the changes with the uuid of each flight in both builds.
+    """
+    found = table_changes(old, new, FLIGHT_KEY, ignored=["insert_time", "uuid"], parts=["Year", "Month"])
+    create_parquet(found, target)
+    return old.sparkSession.read.schema(found.schema).parquet(target).select(
+        *FLIGHT_KEY, "change", "changed_columns", F.col("old.uuid").alias("old_uuid"), F.col("new.uuid").alias("new_uuid")
+    )

@@ -22,7 +22,7 @@ from aerolake.sinks.files import read_raw_lines
 from aerolake.sinks.topics import TopicSink, read_published
 from aerolake.sources.topics import TopicSource
 from aerolake.session import table_path, work_folder
-from aerolake.streaming import aggregates, alerts, flights, landing, transforms, wordcount
+from aerolake.streaming import aggregates, alerts, bursts, flights, landing, transforms, wordcount
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
@@ -208,6 +208,22 @@ def aircraft_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(found.schema).parquet(f"{work}/out")
 
 
+TOPIC_BURSTS_SQL = (
+    "WITH marked AS (SELECT topic, timestamp, coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 10 MINUTES, true) AS opens "
+    "FROM topic_records WINDOW w AS (PARTITION BY topic ORDER BY timestamp)), "
+    "numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY topic ORDER BY timestamp) AS burst FROM marked) "
+    "SELECT topic, timezone('UTC', min(timestamp)) AS burst_start, timezone('UTC', max(timestamp)) AS burst_end, "
+    "count(*) AS messages FROM numbered GROUP BY topic, burst"
+)
+
+
+def topic_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of messages of every topic, parted by more than ten quiet minutes."""
+    work = work_folder(spark, "topic_bursts")
+    run_to_end(bursts.stream_bursts(spark, topic_source(folder), f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.parquet(f"{work}/out")
+
+
 def land_all_topics(spark: SparkSession, source: TopicSource, work: str, max_files: int | None = None, trigger: dict | None = None):
     """Start landing every message of every topic as Parquet rows under ``work``."""
     return landing.land_messages(spark, source, None, f"{work}/out", f"{work}/checkpoint", trigger=trigger, max_per_trigger=max_files)
