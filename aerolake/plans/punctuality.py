@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.operators import schedule, summaries
 from aerolake.plans.reports import load_airports, load_flights
 from aerolake.plans.sql import FLIGHT_DATE_SQL, LATEST_AIRPORTS_SQL, number
 from aerolake.plans.tables import DEDUPE_FLIGHT_RECORDS_SQL
-from aerolake.session import work_folder
+from aerolake.session import table_path, work_folder
+from aerolake.streaming import windows
+from aerolake.streaming.flights import append_rows
+from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
 def _clock(name: str) -> str:
@@ -64,3 +68,37 @@ def delay_percentiles_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     stored = work_folder(spark, "monthly_delay_sketches")
     summaries.monthly_delay_sketches(load_flights(spark, folder)).write.parquet(stored)
     return summaries.delay_percentiles(spark.read.parquet(stored))
+
+
+SLIDING_DEPARTURES_SQL = (
+    "WITH sent AS (SELECT DISTINCT ON (uuid) Origin, CAST(insert_time AS TIMESTAMP) AS written, "
+    f"TIMESTAMP '1970-01-01' + ({_MIDNIGHT} + {_clock('CRSDepTime')}) * INTERVAL 1 MINUTE AS departure FROM flights) "
+    "SELECT date_trunc('hour', departure) - back * INTERVAL 1 HOUR AS window_start, "
+    "window_start + INTERVAL 3 HOURS AS window_end, Origin, count(*) AS departures "
+    "FROM sent, (SELECT unnest([0, 1, 2]) AS back) WHERE written <= departure + INTERVAL 168 HOURS GROUP BY ALL"
+)
+
+
+def sliding_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per airport in sliding windows of three hours, from a stream that ends with the table.
+
+    Records that came too late to count are kept in a table beside the windows.
+    """
+    work = work_folder(spark, "sliding_departures")
+    table = load_flights(spark, folder)
+    # The end of the stream is announced in a folder of its own.
+    table.limit(0).write.parquet(f"{work}/end")
+    paths = table_path(folder, "{flights}"), f"{work}/end"
+
+    def run_windows() -> DataFrame:
+        stream, end = (spark.readStream.schema(table.schema).parquet(path) for path in paths)
+        found = windows.sliding_departures(stream.union(end))
+        run_to_end(append_rows(found, f"{work}/windows", f"{work}/checkpoints/windows", trigger=AVAILABLE_NOW))
+        return found
+
+    late = windows.late_records(spark.readStream.schema(table.schema).parquet(paths[0]))
+    run_to_end(append_rows(late, f"{work}/late", f"{work}/checkpoints/late", trigger=AVAILABLE_NOW))
+    run_windows()
+    end = [F.lit(windows.END_TIME if name == "insert_time" else None).cast("string").alias(name) for name in table.columns]
+    spark.range(1).select(*end).write.mode("append").parquet(f"{work}/end")
+    return spark.read.schema(run_windows().schema).parquet(f"{work}/windows")
