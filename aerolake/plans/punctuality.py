@@ -9,7 +9,7 @@ from aerolake.operators import schedule, summaries
 from aerolake.plans.reports import load_airports, load_flights
 from aerolake.plans.sql import FLIGHT_DATE_SQL, LATEST_AIRPORTS_SQL, number
 from aerolake.plans.tables import DEDUPE_FLIGHT_RECORDS_SQL
-from aerolake.session import table_path, work_folder
+from aerolake.session import stream_path, work_folder
 from aerolake.streaming import windows
 from aerolake.streaming.flights import append_rows
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
@@ -88,7 +88,7 @@ def sliding_departures(spark: SparkSession, folder: str) -> DataFrame:
     table = load_flights(spark, folder)
     # The end of the stream is announced in a folder of its own.
     table.limit(0).write.parquet(f"{work}/end")
-    paths = table_path(folder, "{flights}"), f"{work}/end"
+    paths = stream_path(folder, "flights"), f"{work}/end"
 
     def run_windows() -> DataFrame:
         stream, end = (spark.readStream.schema(table.schema).parquet(path) for path in paths)

@@ -1,7 +1,7 @@
 """Streaming jobs run over the message topics table.
 
-The table is read through the file transport: the folder's
-``topic_records.parquet`` stands for the broker. Each job runs with an
+The table is read through the file transport: ``topic_records.parquet``,
+one file or a folder of them, stands for the broker. Each job runs with an
 available-now trigger until the input is consumed, then its sink is read
 back. Checkpoints and sinks live in a fresh folder under
 ``spark.checkpoint.dir``.
@@ -21,14 +21,14 @@ from aerolake.plans.tables import DEDUPE_FLIGHT_RECORDS_SQL
 from aerolake.sinks.files import read_raw_lines
 from aerolake.sinks.topics import TopicSink, read_published
 from aerolake.sources.topics import TopicSource
-from aerolake.session import table_path, work_folder
+from aerolake.session import stream_path, work_folder
 from aerolake.streaming import aggregates, alerts, bursts, flights, landing, transforms, wordcount
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
 
 def topic_source(folder: str) -> TopicSource:
     """The message topics table of a folder of tables, as a topic source."""
-    return TopicSource(folder=folder, file_glob="topic_records.parquet")
+    return TopicSource(folder=stream_path(folder, "topic_records"))
 
 
 def land_carrier_topic(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,8 +177,7 @@ PAIR_FLIGHT_CORRECTIONS_SQL = (
 
 def pair_flight_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Flight records read as a stream, each with its versions sent again within 30 days."""
-    # Streams take a folder or a pattern, and the table may be a single file.
-    work, path = work_folder(spark, "flight_corrections"), table_path(folder, "{flights}")
+    work, path = work_folder(spark, "flight_corrections"), stream_path(folder, "flights")
     schema = load_flights(spark, folder).schema
     first, second = (spark.readStream.schema(schema).parquet(path) for _ in range(2))
     pairs = flights.pair_corrections(first, second)

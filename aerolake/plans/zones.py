@@ -34,7 +34,7 @@ from aerolake.sinks.files import create_parquet, overwrite_parquet, read_raw_lin
 from aerolake.sinks.files import insert_overwrite_table as insert_overwrite_table_from_view
 from aerolake.sources.files import read_avro, read_parquet
 from aerolake.sources.topics import TopicSource
-from aerolake.session import read_table, table_path, work_folder
+from aerolake.session import read_table, stream_path, table_path, work_folder
 from aerolake.streaming.landing import land_topic
 from aerolake.streaming.runner import AVAILABLE_NOW, run_to_end
 
@@ -224,7 +224,7 @@ def topic_to_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     """Flights messages carried through raw, decomposed and modelled zones into the delay ranking."""
     work = work_folder(spark, "topic_to_delay_report")
     lake = Lake(work)
-    source = TopicSource(folder=folder, file_glob="topic_records.parquet")
+    source = TopicSource(folder=stream_path(folder, "topic_records"))
     run_to_end(land_topic(
         spark, source, "flights", lake.path("raw", "flights"), f"{work}/checkpoints/land_flights",
         trigger=AVAILABLE_NOW,
