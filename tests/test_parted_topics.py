@@ -31,6 +31,7 @@ FOUND = {
     "topic_to_delay_report": (["rank", "Origin", "delay"], [(1, "BBB", 90.0), (2, "AAA", 60.0)]),
     "count_topic_words": (["word", "count"], [("a", 2), ("b", 1)]),
     "multi_topic_lines": (["value"], [("a b",), ("a",), ("x",), ("y",)]),
+    "group_topic_source": (["value"], [("a b",), ("a",)]),
 }
 
 
