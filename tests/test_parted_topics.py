@@ -32,6 +32,7 @@ FOUND = {
     "count_topic_words": (["word", "count"], [("a", 2), ("b", 1)]),
     "multi_topic_lines": (["value"], [("a b",), ("a",), ("x",), ("y",)]),
     "group_topic_source": (["value"], [("a b",), ("a",)]),
+    "publish_delay_alerts": (["Origin", "dep_delay"], [("AAA", 60.0), ("BBB", 90.0)]),
 }
 
 
