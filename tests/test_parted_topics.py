@@ -33,6 +33,7 @@ FOUND = {
     "multi_topic_lines": (["value"], [("a b",), ("a",), ("x",), ("y",)]),
     "group_topic_source": (["value"], [("a b",), ("a",)]),
     "publish_delay_alerts": (["Origin", "dep_delay"], [("AAA", 60.0), ("BBB", 90.0)]),
+    "rekey_text_topic": (["key", "value"], [("x", "X"), ("y", "Y")]),
 }
 
 
