@@ -34,6 +34,7 @@ FOUND = {
     "group_topic_source": (["value"], [("a b",), ("a",)]),
     "publish_delay_alerts": (["Origin", "dep_delay"], [("AAA", 60.0), ("BBB", 90.0)]),
     "rekey_text_topic": (["key", "value"], [("x", "X"), ("y", "Y")]),
+    "running_word_count": (["value", "count"], [("a", 2), ("b", 1)]),
 }
 
 
