@@ -35,6 +35,7 @@ FOUND = {
     "publish_delay_alerts": (["Origin", "dep_delay"], [("AAA", 60.0), ("BBB", 90.0)]),
     "rekey_text_topic": (["key", "value"], [("x", "X"), ("y", "Y")]),
     "running_word_count": (["value", "count"], [("a", 2), ("b", 1)]),
+    "sorted_running_word_count": (["rank", "value"], [(1, "a"), (2, "b")]),
 }
 
 
