@@ -36,6 +36,7 @@ FOUND = {
     "rekey_text_topic": (["key", "value"], [("x", "X"), ("y", "Y")]),
     "running_word_count": (["value", "count"], [("a", 2), ("b", 1)]),
     "sorted_running_word_count": (["rank", "value"], [(1, "a"), (2, "b")]),
+    "stream_flights_to_parquet": (["Origin", "DepDelay"], [("AAA", "60"), ("BBB", "90")]),
 }
 
 
