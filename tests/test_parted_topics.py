@@ -37,6 +37,7 @@ FOUND = {
     "running_word_count": (["value", "count"], [("a", 2), ("b", 1)]),
     "sorted_running_word_count": (["rank", "value"], [(1, "a"), (2, "b")]),
     "stream_flights_to_parquet": (["Origin", "DepDelay"], [("AAA", "60"), ("BBB", "90")]),
+    "stream_preview": (["topic", "offset"], [(t, k) for t in ("test", "TextLinesTopic", "flights") for k in (0, 1)]),
 }
 
 
