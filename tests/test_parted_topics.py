@@ -38,6 +38,7 @@ FOUND = {
     "sorted_running_word_count": (["rank", "value"], [(1, "a"), (2, "b")]),
     "stream_flights_to_parquet": (["Origin", "DepDelay"], [("AAA", "60"), ("BBB", "90")]),
     "stream_preview": (["topic", "offset"], [(t, k) for t in ("test", "TextLinesTopic", "flights") for k in (0, 1)]),
+    "streaming_delay_by_origin": (["Origin", "conFlight", "delay"], [("AAA", 1, 60.0), ("BBB", 1, 90.0)]),
 }
 
 
