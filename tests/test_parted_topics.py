@@ -41,6 +41,7 @@ FOUND = {
     "streaming_delay_by_origin": (["Origin", "conFlight", "delay"], [("AAA", 1, 60.0), ("BBB", 1, 90.0)]),
     "streaming_delay_cause_totals": (["Weather", "Carrier"], [(0.0, 150.0)]),
     "top_running_words": (["rank", "value"], [(1, "a"), (2, "b")]),
+    "topic_bursts": (["topic", "messages"], [("test", 2), ("TextLinesTopic", 2), ("flights", 2)]),
 }
 
 
