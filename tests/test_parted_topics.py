@@ -42,6 +42,7 @@ FOUND = {
     "streaming_delay_cause_totals": (["Weather", "Carrier"], [(0.0, 150.0)]),
     "top_running_words": (["rank", "value"], [(1, "a"), (2, "b")]),
     "topic_bursts": (["topic", "messages"], [("test", 2), ("TextLinesTopic", 2), ("flights", 2)]),
+    "uppercase_text_topic": (["value"], [("X",), ("Y",)]),
 }
 
 
