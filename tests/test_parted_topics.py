@@ -43,6 +43,7 @@ FOUND = {
     "top_running_words": (["rank", "value"], [(1, "a"), (2, "b")]),
     "topic_bursts": (["topic", "messages"], [("test", 2), ("TextLinesTopic", 2), ("flights", 2)]),
     "uppercase_text_topic": (["value"], [("X",), ("Y",)]),
+    "write_word_counts_per_batch": (["line"], [("(a,2)",), ("(b,1)",)]),
 }
 
 

@@ -295,6 +295,23 @@ def test_a_later_batch_without_words_changes_nothing(spark, scratch):
     assert sorted(r["line"] for r in wordcount.read_interval_lines(spark, out).collect()) == ["(a,2)", "(b,2)"]
 
 
+def test_each_interval_has_one_file_of_lines_unless_it_is_long(spark, scratch, monkeypatch):
+    topic = os.path.join(scratch, "topic")
+    long = " ".join(f"w{k}" for k in range(60))
+    for second, text in ((0, "a b c d e f g h"), (2, long)):
+        add_messages(spark, topic, "test", [text], start_offset=second, second=second)
+    monkeypatch.setattr(wordcount, "ROWS_PER_FILE", 20)
+    out = os.path.join(scratch, "iv")
+    run_to_end(wordcount.count_words_per_interval(
+        spark, TopicSource(folder=topic), out, os.path.join(scratch, "ck"), write_lines=True, trigger=AVAILABLE_NOW
+    ))
+    start = int(EPOCH.timestamp())
+    files = [len([n for n in os.listdir(f"{out}/lines/interval={start + s}") if n.startswith("part-")]) for s in (0, 2)]
+    assert files[0] == 1 < files[1]
+    words = ["a", "b", "c", "d", "e", "f", "g", "h", *long.split(" ")]
+    assert sorted(r.line for r in wordcount.read_interval_lines(spark, out).collect()) == sorted(f"({w},1)" for w in words)
+
+
 def test_previews_and_landing_take_every_topic(spark, scratch):
     topic = os.path.join(scratch, "topic")
     for name in ("flights", "a topic added later"):
