@@ -177,12 +177,10 @@ PAIR_FLIGHT_CORRECTIONS_SQL = (
 
 def pair_flight_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Flight records read as a stream, each with its versions sent again within 30 days."""
-    work, path = work_folder(spark, "flight_corrections"), stream_path(folder, "flights")
-    schema = load_flights(spark, folder).schema
-    first, second = (spark.readStream.schema(schema).parquet(path) for _ in range(2))
-    pairs = flights.pair_corrections(first, second)
-    run_to_end(flights.append_rows(pairs, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
-    return spark.read.schema(pairs.schema).parquet(f"{work}/out")
+    work = work_folder(spark, "flight_corrections")
+    records = spark.readStream.schema(load_flights(spark, folder).schema).parquet(stream_path(folder, "flights"))
+    run_to_end(flights.write_corrections(records, f"{work}/out", f"{work}/checkpoint", trigger=AVAILABLE_NOW))
+    return spark.read.parquet(f"{work}/out").drop("batch")
 
 
 AIRCRAFT_ALERTS_SQL = (

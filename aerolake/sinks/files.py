@@ -83,6 +83,12 @@ def create_parquet(df: DataFrame, target: str) -> None:
     df.write.mode("errorifexists").parquet(target)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for folders that the caller made in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_avro(df: DataFrame, target: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Avro files."""
     if mode == "overwrite" and reads_from(df, target):

@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterator
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolake.functions.numbers import to_number
 from aerolake.operators.latest import FLIGHT_KEY
+from aerolake.sinks.files import remove_folder
 from aerolake.streaming.runner import with_trigger
 
 _ALERT = "uuid string, alert string, TailNum string, airport string, alert_date date"
@@ -21,12 +22,15 @@ _DAY_MS = 86_400_000
 _EPOCH = date(1970, 1, 1).toordinal()
 
 
+def _sent() -> Column:
+    """When a record was written; the text is read as UTC, so that 30 days are 30 times 24 hours in any session."""
+    return F.concat("insert_time", F.lit("+00:00")).try_cast("timestamp")
+
+
 def _versions(records: DataFrame, prefix: str) -> DataFrame:
     """Each record once, with the time it was written and its delays, all columns prefixed."""
-    # The text is read as UTC, so that 30 days are 30 times 24 hours in any session.
-    sent = F.concat("insert_time", F.lit("+00:00")).try_cast("timestamp")
     rows = records.select(
-        *FLIGHT_KEY, "uuid", sent.alias("sent"), to_number("DepDelay").alias("dep_delay"), to_number("ArrDelay").alias("arr_delay")
+        *FLIGHT_KEY, "uuid", _sent().alias("sent"), to_number("DepDelay").alias("dep_delay"), to_number("ArrDelay").alias("arr_delay")
     )
     rows = rows.withWatermark("sent", "0 seconds").dropDuplicates(["uuid", "sent"])
     return rows.withColumnsRenamed({name: prefix + name for name in rows.columns})
@@ -37,6 +41,7 @@ def pair_corrections(records: DataFrame, again: DataFrame, days: int = 30) -> Da
 
     ``records`` and ``again`` are two streams of the same records in order of
     ``insert_time``. Either side forgets a record when no partner can come any more.
+    Both can also be tables; ``write_corrections`` pairs a stream batch by batch that way.
     """
     first, second = _versions(records, "a_"), _versions(again, "b_")
     same = [F.col(f"a_{name}").eqNullSafe(F.col(f"b_{name}")) for name in FLIGHT_KEY]
@@ -51,6 +56,42 @@ def pair_corrections(records: DataFrame, again: DataFrame, days: int = 30) -> Da
     )
 
 
+def write_corrections(
+    records: DataFrame, out: str, checkpoint: str, days: int = 30, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write the pairs of ``pair_corrections`` for a stream of records, each batch to its own folder in ``out``.
+
+    Records wait for their partners in files at ``{out}_waiting``, not in memory, so a whole
+    backfill can be one batch. Each batch reads what the one before it left waiting and
+    leaves the records whose ``days`` days are not over. A replayed batch replaces its folders.
+    Records sent before the newest of earlier batches come too late and are left out.
+    """
+    waiting = out.rstrip("/") + "_waiting"
+    made: set[str] = set()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, known = batch.sparkSession, batch
+        if batch_id:
+            before = spark.read.schema(batch.schema).parquet(f"{waiting}/{batch_id - 1}")
+            newest = before.agg(F.max("at")).first()[0]
+            if newest is not None:
+                # Copies of a record have its time, so only the newest can come again.
+                seen = before.where(F.col("at") == newest).select("uuid")
+                batch = batch.where(F.col("at") >= newest).join(seen, "uuid", "left_anti")
+            known = before.unionByName(batch)
+        pair_corrections(known, batch, days).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        newest = known.agg(F.max("at")).first()[0] or 0
+        known.where(F.col("at") >= newest - days * _DAY_MS * 1000).write.mode("overwrite").parquet(f"{waiting}/{batch_id}")
+        made.add(f"{waiting}/{batch_id}")
+        # The batch before this one is kept, as this one may have to be replayed.
+        if (over := f"{waiting}/{batch_id - 2}") in made:
+            remove_folder(spark, over)
+
+    rows = records.select(*FLIGHT_KEY, "uuid", "insert_time", "DepDelay", "ArrDelay", F.unix_micros(_sent()).alias("at"))
+    writer = rows.where("at is not null").writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
+
+
 def _follower(days: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Alerts of one aircraft; its state is the last flight, and whether that was reported as overdue."""
 
