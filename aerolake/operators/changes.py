@@ -44,7 +44,8 @@ def table_changes(
     values = [name for name in new.columns if name not in keys]
     compared = [name for name in values if name not in ignored]
     if parts:
-        differing = _prefixed(_differing_parts(old, new, parts, [*keys, *compared]), parts, "_")
+        # A list of parts is short; without the broadcast, large builds would be shuffled whole to meet it.
+        differing = F.broadcast(_prefixed(_differing_parts(old, new, parts, [*keys, *compared]), parts, "_"))
         old, new = (build.join(differing, _same(parts, "_"), "left_semi") for build in (old, new))
     before = _prefixed(old.select(*keys, F.struct(*values).alias("old")), keys, "_", "old")
     after = new.select(*keys, F.struct(*values).alias("new"))

@@ -52,6 +52,23 @@ def test_changes_turn_the_old_build_into_the_new_one(spark, parts):
     assert table_changes(old.limit(0), new, ["year", "id"], ["stamp"], parts).where("change = 'added'").count() == len(NEW)
 
 
+def test_only_the_comparison_itself_shuffles_the_builds(spark, scratch):
+    """Picking the parts that differ leaves the rows where they are, however large the builds are."""
+    spark.createDataFrame(OLD, BUILD).write.parquet(f"{scratch}/old")
+    spark.createDataFrame(NEW, BUILD).write.parquet(f"{scratch}/new")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")  # so that every table counts as large
+    try:
+        old, new = spark.read.parquet(f"{scratch}/old"), spark.read.parquet(f"{scratch}/new")
+        found = table_changes(old, new, ["year", "id"], ["stamp"], ["year"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 2)
+        assert found.count() == 4
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_delays_lead_back_to_the_flight_that_fell_behind(spark):
     def leg(uuid, hour, tail="N1", **causes):
         return {
