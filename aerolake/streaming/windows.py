@@ -13,17 +13,22 @@ END_TIME = "9999-12-31 00:00:00"
 
 
 def _timed(flights: DataFrame, days: int) -> DataFrame:
-    """Each record once, with its scheduled ``_departure`` and whether it ``_is_late``."""
+    """Records with the time ``_sent``, the scheduled ``_departure`` and whether they are late (``_is_late``)."""
     sent = F.concat("insert_time", F.lit("+00:00")).try_cast("timestamp")
     seconds = F.unix_date(flight_date(flights)).cast("bigint") * 86_400 + clock_minutes("CRSDepTime") * 60
     timed = flights.withColumns({"_sent": sent, "_departure": F.timestamp_seconds(seconds)})
-    timed = timed.withWatermark("_sent", f"{days * 24} hours").dropDuplicates(["uuid", "_sent"])
-    return timed.withColumn("_is_late", F.expr(f"_sent > _departure + INTERVAL {days * 24} HOURS"))
+    timed = timed.withWatermark("_sent", f"{days * 24} hours")
+    return timed.withColumn("_is_late", F.expr(f"coalesce(_sent > _departure + INTERVAL {days * 24} HOURS, false)"))
+
+
+def _once(timed: DataFrame) -> DataFrame:
+    """Each record once. Copies are late together, so only the records that a job needs have to be compared."""
+    return timed.dropDuplicates(["uuid", "_sent"])
 
 
 def late_records(flights: DataFrame, days: int = 7) -> DataFrame:
     """Records written more than ``days`` days after the departure, which no window counts."""
-    return _timed(flights, days).where("_is_late").select(*flights.columns)
+    return _once(_timed(flights, days).where("_is_late")).select(*flights.columns)
 
 
 def sliding_departures(flights: DataFrame, hours: int = 3, days: int = 7) -> DataFrame:
@@ -38,8 +43,8 @@ def sliding_departures(flights: DataFrame, hours: int = 3, days: int = 7) -> Dat
     # These rows count nothing; they bring the time of writing to the windows.
     clock = flights.select(sent.alias("at")).withWatermark("at", f"{days * 24} hours")
     clock = clock.select("at", F.lit(None).cast("string").alias("Origin"), F.lit(0).alias("counted"))
-    counted = F.when(F.col("_is_late"), 0).otherwise(1).alias("counted")
-    departures = _timed(flights, days).select(F.col("_departure").alias("at"), "Origin", counted)
+    in_time = _once(_timed(flights, days).where("NOT _is_late"))
+    departures = in_time.select(F.col("_departure").alias("at"), "Origin", F.lit(1).alias("counted"))
     windows = clock.union(departures).groupBy(F.window("at", f"{hours} hours", "1 hour"), "Origin")
     return windows.agg(F.sum("counted").alias("departures")).where("departures > 0").select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "Origin", "departures"

@@ -42,3 +42,20 @@ def test_windows_come_once_when_final(spark, scratch):
     assert bag(spark.read.parquet(f"{scratch}/windows").collect()) == bag([(*key, n) for key, n in wanted.items()])
     assert seen[:3] == [0, 0, 0] and seen[3] == 6 and seen[4] == len(wanted)
     assert [r.uuid for r in spark.read.parquet(f"{scratch}/late").collect()] == ["d"]
+
+
+def test_each_job_compares_only_the_records_it_needs(spark, scratch):
+    """Copies count once, and no job moves or remembers the records of the other."""
+    late, in_time = _record("a", "2016-01-20 00:00:00", "1", "830"), _record("b", "2016-01-20 00:00:00", "20", "5")
+    undated, no_time = _record("c", "2016-01-20 00:00:00", None, "5"), _record("d", "made up", "20", "5", None)
+    rows = [tuple(row.get(name) for name in FLIGHT_FIELDS) for row in (late, late, in_time, in_time, undated, no_time, no_time)]
+    spark.createDataFrame([*rows, tuple({"insert_time": END_TIME}.get(name) for name in FLIGHT_FIELDS)], SCHEMA).write.parquet(f"{scratch}/flights")
+    compared = {}
+    for name, job in (("windows", sliding_departures), ("late", late_records)):
+        found = job(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/flights"))
+        run = run_to_end(append_rows(found, f"{scratch}/{name}", f"{scratch}/checkpoints/{name}", trigger=AVAILABLE_NOW))
+        states = [state for progress in run.recentProgress for state in progress["stateOperators"]]
+        compared[name] = sum(state["numRowsUpdated"] for state in states if state["operatorName"] == "dedupe")
+    assert compared == {"windows": 4, "late": 1}
+    assert [r.uuid for r in spark.read.parquet(f"{scratch}/late").collect()] == ["a"]
+    assert bag(spark.read.parquet(f"{scratch}/windows").select("Origin", "departures").collect()) == bag([("AAA", 1), (None, 1)] * 3)
