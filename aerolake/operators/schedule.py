Move only the needed columns in peak_aircraft_aloft

Symptom: peak_aircraft_aloft shuffled 269 MB over 0.06 GB of flights (1,150,000 records).
Evidence: 215 MB came from finding the latest record of each flight with all 31 columns, of which the result needs 13.
Fix: the other columns are dropped before the latest records are looked for; records with equal insert_time and uuid are copies, so the same records are chosen.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 592 -> 514 s, shuffle 2.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.43 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 604 -> 386 MB; at 6 GB of input CPU 2488 -> 1889 s, shuffle 15.09 -> 8.77 GB, spill 10.11 -> 0.00 GB, read 3.60 -> 2.59 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 574 -> 498 s, shuffle 2.64 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.43 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 386 MB.

@@ -76,7 +76,7 @@ def peak_aircraft_aloft(flights: DataFrame) -> DataFrame:
     before any sort, and every day begins with those already in the air, so a
     sweep never passes more than a day's minutes.
     """
-    latest = dedupe_flight_records(flights)
+    latest = _latest(flights, "AirTime", "DepDelay", "TaxiOut")
     start = (
         F.unix_date(flight_date(latest)).cast("bigint") * DAY + clock_minutes("CRSDepTime")
         + _whole_number("DepDelay") + _whole_number("TaxiOut")
